@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cvss import cvss2_base_score, cvss3_base_score, severity_band
+from ..functions.cvss import severity_band, with_base_score
 from ..functions.times import as_of_literal, parse_iso_datetime, whole_days_between
 from ..policy import DEFAULT_POLICY, Policy
+from .sizing import broadcast_if_small
 
 KEY = ["ecosystem", "package", "position"]
 
@@ -34,6 +35,10 @@ def dedupe_advisories(entries: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(shadowed, KEY, "left_anti")
 
 
+def _is_type(vector_type: str):
+    return lambda entry: entry["type"] == vector_type
+
+
 def rate_advisories(entries: DataFrame, v4_scores: DataFrame | None = None) -> DataFrame:
     """ecosystem, package, position, vector_type, vector, base_score, severity.
 
@@ -42,21 +47,19 @@ def rate_advisories(entries: DataFrame, v4_scores: DataFrame | None = None) -> D
     ``v4_scores`` table (vector, score), else the score is null.
     """
     sev = F.col("v")["severity"]
-    firsts = [F.try_element_at(F.filter(sev, lambda s, t=t: s["type"] == t), F.lit(1))
-              for t in VECTOR_PREFERENCE]
+    firsts = [F.try_element_at(F.filter(sev, _is_type(t)), F.lit(1)) for t in VECTOR_PREFERENCE]
     chosen = F.coalesce(*firsts)
     rated = entries.select(*KEY, chosen["type"].alias("vector_type"),
                            chosen["score"].alias("vector"))
-    vtype, vector = F.col("vector_type"), F.col("vector")
-    formula = (F.when(vtype == "CVSS_V3", cvss3_base_score(vector))
-               .when(vtype == "CVSS_V2", cvss2_base_score(vector)))
+    rated = with_base_score(rated, "vector_type", "vector", "_formula")
+    score = F.col("_formula")
     if v4_scores is not None:
         v4 = v4_scores.select(F.col("vector").alias("_v4_vector"),
                               F.col("score").cast("double").alias("_v4_score"))
-        rated = rated.join(F.broadcast(v4), (vtype == "CVSS_V4") & (vector == F.col("_v4_vector")), "left")
-        score = F.coalesce(formula, F.round(F.col("_v4_score"), 1))
-    else:
-        score = formula
+        rated = rated.join(broadcast_if_small(v4),
+                           (F.col("vector_type") == "CVSS_V4") & (F.col("vector") == F.col("_v4_vector")),
+                           "left")
+        score = F.coalesce(score, F.round(F.col("_v4_score"), 1))
     return rated.select(*KEY, "vector_type", "vector", score.alias("base_score"),
                         severity_band(score).alias("severity"))
 

@@ -10,8 +10,6 @@ template by a nested loop and no cross join is planned.
 
 from __future__ import annotations
 
-import difflib
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -245,13 +243,19 @@ def identify_licenses(files: DataFrame, templates: DataFrame,
     return rows.join(classes, "content").select(*IDENTIFY_COLUMNS)
 
 
-def _unified_diff(template: pd.Series, content: pd.Series, template_id: pd.Series) -> pd.Series:
-    out = []
-    for t, c, tid in zip(template, content, template_id):
-        lines = difflib.unified_diff((t or "").splitlines(), (c or "").splitlines(),
-                                     fromfile=f"template/{tid}", tofile="LICENSE", lineterm="")
-        out.append("\n".join(lines))
-    return pd.Series(out)
+def _diff_udf():
+    """Arrow-batched unified diff; self-contained so workers need only the
+    standard library."""
+    def unified(template: pd.Series, content: pd.Series, template_id: pd.Series) -> pd.Series:
+        import difflib as _difflib
+        out = []
+        for t, c, tid in zip(template, content, template_id):
+            lines = _difflib.unified_diff((t or "").splitlines(), (c or "").splitlines(),
+                                          fromfile=f"template/{tid}", tofile="LICENSE",
+                                          lineterm="")
+            out.append("\n".join(lines))
+        return pd.Series(out, dtype="object")
+    return F.pandas_udf(unified, "string")
 
 
 def license_diffs(files: DataFrame, templates: DataFrame,
@@ -266,7 +270,7 @@ def license_diffs(files: DataFrame, templates: DataFrame,
         "content", F.col("best_match").alias("template_id"), "fingerprint")
     base = templates.select("template_id", py_strip(drop_copyright_lines(F.col("text"))).alias("t_text"))
     joined = modified.join(broadcast_if_small(base), "template_id")
-    diff = F.pandas_udf(_unified_diff, "string")
+    diff = _diff_udf()
     return joined.select("content", "template_id", "fingerprint",
                          diff("t_text", "content", "template_id").alias("diff"))
 
