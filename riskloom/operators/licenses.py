@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..functions.text import collapse_ws, comparison_text, fingerprint, sorted_join
 from ..policy import DEFAULT_POLICY, Policy
 from .packages import py_strip
-from .sizing import broadcast_if_small
 
 LICENSE_BASENAME = r"^(LICENSE|LICENCE|COPYING|license|licence|copying)(\.[^.]*)?$"
 NOT_LICENSE_EXT = r"\.(json|csv|svg|jpg|jpeg)$"
@@ -102,6 +101,28 @@ def prepare_templates(templates: DataFrame) -> DataFrame:
         cmp.alias("t_cmp"), F.size(_trigrams(cmp)).alias("t_n"))
 
 
+class TemplateSet:
+    """Templates prepared once: comparison texts, trigram counts, and a
+    single measured size that decides whether they are broadcast."""
+
+    # Templates are broadcast while their total text stays under this many
+    # characters; their trigram index is bounded by the same figure.
+    MAX_BROADCAST_CHARS = 256 * 1024 * 1024
+
+    def __init__(self, templates: DataFrame):
+        stats = templates.agg(F.count(F.lit(1)).alias("n"),
+                              F.sum(F.length("text")).alias("chars"),
+                              F.min_by(F.struct("template_id", "kind"), "template_id").alias("least")
+                              ).first()
+        self.small = (stats["chars"] or 0) <= self.MAX_BROADCAST_CHARS
+        least = stats["least"]
+        self.fallback = (least["template_id"], least["kind"]) if least else (None, None)
+        self.prepared = prepare_templates(templates)
+
+    def side(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.small else df
+
+
 def _template_index(prepared: DataFrame) -> DataFrame:
     return prepared.select("template_id", F.explode(_trigrams(F.col("t_cmp"))).alias("tri"))
 
@@ -113,18 +134,18 @@ def _texts(contents: DataFrame) -> DataFrame:
     return d.select("content", F.sha2("content", 256).alias("cid"), cmp.alias("c_cmp"))
 
 
-def _shared_counts(texts: DataFrame, prepared: DataFrame) -> DataFrame:
+def _shared_counts(texts: DataFrame, ts: "TemplateSet") -> DataFrame:
     """cid, template_id, shared: shared distinct trigrams of each pair that
     has any; the template index side is size-checked before broadcast."""
     grams = texts.select("cid", F.explode(_trigrams(F.col("c_cmp"))).alias("tri"))
-    index = broadcast_if_small(_template_index(prepared))
+    index = ts.side(_template_index(ts.prepared))
     return grams.join(index, "tri").groupBy("cid", "template_id").agg(
         F.count(F.lit(1)).alias("shared"))
 
 
-def _spdx_from(texts: DataFrame, shared: DataFrame, prepared: DataFrame) -> DataFrame:
-    spdx = prepared.where(F.col("spdx_id").isNotNull() & (F.col("t_cmp") != ""))
-    cand = shared.join(broadcast_if_small(spdx), "template_id").where(F.col("shared") == F.col("t_n"))
+def _spdx_from(texts: DataFrame, shared: DataFrame, ts: "TemplateSet") -> DataFrame:
+    spdx = ts.prepared.where(F.col("spdx_id").isNotNull() & (F.col("t_cmp") != ""))
+    cand = shared.join(ts.side(spdx), "template_id").where(F.col("shared") == F.col("t_n"))
     cand = cand.join(texts, "cid").where(F.instr(F.col("c_cmp"), F.col("t_cmp")) > 0)
     best = F.min_by(F.struct("template_id", "spdx_id", "name", "kind", "is_osi_approved",
                              "restrictions", "t_cmp"),
@@ -147,18 +168,18 @@ def match_spdx(contents: DataFrame, templates: DataFrame) -> DataFrame:
     restrictions, additional_text for texts containing an identified
     template; the longest contained template wins, ties by least id."""
     texts = _texts(contents)
-    prepared = prepare_templates(templates)
-    shared = _shared_counts(texts, prepared)
-    return _spdx_from(texts, shared, prepared).drop("cid")
+    ts = TemplateSet(templates)
+    shared = _shared_counts(texts, ts)
+    return _spdx_from(texts, shared, ts).drop("cid")
 
 
-def _similar_from(texts: DataFrame, shared: DataFrame, prepared: DataFrame,
-                  fallback: tuple[str | None, str | None], threshold: float) -> DataFrame:
+def _similar_from(texts: DataFrame, shared: DataFrame, ts: "TemplateSet",
+                  threshold: float) -> DataFrame:
     """Nearest template per text. Texts sharing no trigram with any template
     score 0 against all of them, so their best match is ``fallback``, the
     least template id (and its kind)."""
     sizes = texts.select("cid", F.size(_trigrams(F.col("c_cmp"))).alias("c_n"))
-    tsizes = broadcast_if_small(prepared.select("template_id", "t_n", "kind"))
+    tsizes = ts.side(ts.prepared.select("template_id", "t_n", "kind"))
     pairs = shared.join(sizes, "cid").join(tsizes, "template_id")
     dice = F.when(F.col("c_n") + F.col("t_n") == 0, F.lit(0.0)).otherwise(
         2.0 * F.col("shared") / (F.col("c_n") + F.col("t_n")))
@@ -166,7 +187,7 @@ def _similar_from(texts: DataFrame, shared: DataFrame, prepared: DataFrame,
                     F.struct((-dice).alias("neg"), F.col("template_id")))
     chosen = pairs.groupBy("cid").agg(best.alias("b")).select("cid", "b.*")
     out = texts.join(chosen, "cid", "left")
-    least_id, least_kind = fallback
+    least_id, least_kind = ts.fallback
     matched = F.col("template_id").isNotNull()
     best_match = F.when(matched, F.col("template_id")).otherwise(F.lit(least_id))
     similarity = F.coalesce(F.col("dice"), F.lit(0.0))
@@ -180,26 +201,18 @@ def _similar_from(texts: DataFrame, shared: DataFrame, prepared: DataFrame,
         F.when(close, fingerprint(F.col("content"))).alias("fingerprint"))
 
 
-def least_template(templates: DataFrame) -> tuple[str | None, str | None]:
-    """(template_id, kind) of the smallest template id: one row of the
-    fixed-size template table."""
-    row = (templates.select("template_id", "kind")
-           .orderBy("template_id").limit(1).collect())
-    return (row[0][0], row[0][1]) if row else (None, None)
-
-
 def match_similar(contents: DataFrame, templates: DataFrame,
                   threshold: float = DEFAULT_POLICY.similarity_threshold,
                   exclude_spdx: bool = True) -> DataFrame:
     """content, best_match, similarity, license, kind, modified, fingerprint
     for each distinct text without an exact template match."""
     texts = _texts(contents)
-    prepared = prepare_templates(templates)
-    shared = _shared_counts(texts, prepared)
+    ts = TemplateSet(templates)
+    shared = _shared_counts(texts, ts)
     if exclude_spdx:
-        exact = _spdx_from(texts, shared, prepared).select("cid")
+        exact = _spdx_from(texts, shared, ts).select("cid")
         texts = texts.join(exact, "cid", "left_anti")
-    out = _similar_from(texts, shared, prepared, least_template(templates), threshold)
+    out = _similar_from(texts, shared, ts, threshold)
     return out.drop("cid")
 
 
@@ -208,11 +221,11 @@ def classify_texts(contents: DataFrame, templates: DataFrame,
     """One classification row per distinct text (the identify_licenses
     fields without the file columns)."""
     texts = _texts(contents)
-    prepared = prepare_templates(templates)
-    shared = _shared_counts(texts, prepared)
-    exact = _spdx_from(texts, shared, prepared)
+    ts = TemplateSet(templates)
+    shared = _shared_counts(texts, ts)
+    exact = _spdx_from(texts, shared, ts)
     rest = texts.join(exact.select("cid"), "cid", "left_anti")
-    similar = _similar_from(rest, shared, prepared, least_template(templates), threshold)
+    similar = _similar_from(rest, shared, ts, threshold)
     a = exact.select(
         "content", F.col("spdx_id").alias("license"), "kind", "spdx_id", "name",
         "is_osi_approved", "restrictions", "additional_text",
@@ -269,7 +282,7 @@ def license_diffs(files: DataFrame, templates: DataFrame,
     modified = similar.where(F.col("modified")).select(
         "content", F.col("best_match").alias("template_id"), "fingerprint")
     base = templates.select("template_id", py_strip(drop_copyright_lines(F.col("text"))).alias("t_text"))
-    joined = modified.join(broadcast_if_small(base), "template_id")
+    joined = modified.join(TemplateSet(templates).side(base), "template_id")
     diff = _diff_udf()
     return joined.select("content", "template_id", "fingerprint",
                          diff("t_text", "content", "template_id").alias("diff"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,7 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -40,15 +42,23 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder every executor can reach; it is read from the
-    session. ``fallback`` is used only when the setting is unset, as in
-    local runs, and is then recorded on the session.
+    session. When it is unset, ``fallback`` is used; without a fallback a
+    fresh temporary folder is taken, but only in local mode, where driver
+    and executors share one machine. On a cluster an unset folder is an
+    error rather than a machine-local path.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
     if not fallback:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback was given")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        fallback = tempfile.mkdtemp(prefix="riskloom-checkpoints-")
     os.makedirs(fallback, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    sc.setCheckpointDir(fallback)
+    return sc.getCheckpointDir()
