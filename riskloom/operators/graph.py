@@ -1,8 +1,10 @@
 """Graph jobs over DataFrames: dependency reachability and id clusters.
 
 Both are iterative joins driven by a short loop on the driver that only
-counts rows; the data never leaves the executors. Lineage is cut every
-few rounds with a reliable checkpoint into ``spark.checkpoint.dir``.
+asks whether a round produced anything; the data never leaves the
+executors. Each round's output is written as a stage table under
+``spark.checkpoint.dir``, so lineage stays one round deep and a lost
+executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -11,19 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import fold_python_name
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, materialize
 
-CHECKPOINT_EVERY = 3
+# The union of found pairs is rewritten as one table every this many rounds.
+COMPACT_EVERY = 4
 MAX_ROUNDS = 1000
 
 
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        checkpoint_dir(df.sparkSession, None)
-        return df.checkpoint(eager=True)
-    return df
-
-
 def dependency_graph(packages: DataFrame, edges: DataFrame, conda_deps: DataFrame) -> DataFrame:
     """src_eco, src, dst_eco, dst: resolved edges between ok packages.
 
@@ -65,11 +61,13 @@ def reachability(graph: DataFrame) -> DataFrame:
                       ["mid_eco", "mid"])
                 .select("src_eco", "src", "dst_eco", "dst", (F.col("dist") + 1).alias("dist"))
                 .distinct())
-        fresh = step.join(known, ["src_eco", "src", "dst_eco", "dst"], "left_anti")
-        fresh = _cut(fresh, round_no)
+        fresh = materialize(step.join(known, ["src_eco", "src", "dst_eco", "dst"], "left_anti"),
+                            f"reach-round-{round_no}")
         if fresh.isEmpty():
             break
-        known = _cut(known.unionByName(fresh), round_no)
+        known = known.unionByName(fresh)
+        if round_no % COMPACT_EVERY == 0:
+            known = materialize(known, f"reach-known-{round_no}")
         frontier = fresh
         round_no += 1
     return known
@@ -94,7 +92,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         offers = (und.join(labels.select(F.col("node").alias("src"), "label"), "src")
                   .select(F.col("dst").alias("node"), "label"))
         new = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")))
-        new = _cut(new, round_no)
+        new = materialize(new, f"component-labels-{round_no}")
         changed = (new.join(labels.select("node", F.col("label").alias("old")), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new

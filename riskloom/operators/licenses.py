@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import collapse_ws, comparison_text, fingerprint, sorted_join
 from ..policy import DEFAULT_POLICY, Policy
+from ..session import materialize
 from .packages import py_strip
 
 LICENSE_BASENAME = r"^(LICENSE|LICENCE|COPYING|license|licence|copying)(\.[^.]*)?$"
@@ -220,10 +221,11 @@ def classify_texts(contents: DataFrame, templates: DataFrame,
                    threshold: float = DEFAULT_POLICY.similarity_threshold) -> DataFrame:
     """One classification row per distinct text (the identify_licenses
     fields without the file columns)."""
-    texts = _texts(contents)
+    # Distinct texts and their shared-trigram counts feed both matchers.
+    texts = materialize(_texts(contents), "license_texts")
     ts = TemplateSet(templates)
-    shared = _shared_counts(texts, ts)
-    exact = _spdx_from(texts, shared, ts)
+    shared = materialize(_shared_counts(texts, ts), "license_trigram_counts")
+    exact = materialize(_spdx_from(texts, shared, ts), "license_exact_matches")
     rest = texts.join(exact.select("cid"), "cid", "left_anti")
     similar = _similar_from(rest, shared, ts, threshold)
     a = exact.select(

@@ -9,6 +9,7 @@ from ..operators import graph as G
 from ..operators import packages as P
 from ..operators import rules
 from ..policy import DEFAULT_POLICY, Policy
+from ..session import materialize
 from .common import DEFAULT_AS_OF, documents, inputs
 from .repositories import repository_facts
 from .scoring import advisory_tables
@@ -18,10 +19,10 @@ STALE_NOTES = ["LAST_COMMIT_OVER_A_YEAR", "LAST_COMMIT_OVER_5_YEARS", "NO_COMMIT
 
 def _graph(spark: SparkSession, root: str):
     docs = documents(spark, root)
-    packages = P.all_packages(docs)
+    packages = materialize(P.all_packages(docs), "packages")
     graph = G.dependency_graph(packages, P.dependency_edges(docs), P.conda_dependencies(docs))
     ok = packages.where(F.col("status") == "ok").select("ecosystem", "name", "source_url")
-    return ok, graph
+    return ok, materialize(graph, "dependency_graph")
 
 
 def transitive_dependents(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from ..operators import packages as P
 from ..operators import provenance as PR
 from ..operators.triage import triage_sources as _triage
 from ..policy import DEFAULT_POLICY, Policy
+from ..session import materialize
 from .common import DEFAULT_AS_OF, documents, inputs
 from .scoring import package_key
 
@@ -24,10 +25,10 @@ def triage_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def _usable_packages(spark: SparkSession, root: str):
     inp = inputs(spark, root)
-    packages = P.package_table(documents(spark, root))
+    packages = materialize(P.package_table(documents(spark, root)), "packages")
     links = P.source_worklist(packages)
-    triage = _triage(links, inp.clone_log)
-    usable = triage.where(F.col("triage") == "ok").select("source_url")
+    usable = materialize(_triage(links, inp.clone_log).where(F.col("triage") == "ok")
+                         .select("source_url"), "usable_sources")
     pk = (packages.where(F.col("status") == "ok").join(usable, "source_url", "left_semi")
           .withColumn("_pkg", package_key()))
     return inp, pk, usable

@@ -24,6 +24,7 @@ from ..operators import rules
 from ..operators.triage import triage_note, triage_sources
 from ..operators.verdicts import verdict_columns
 from ..policy import DEFAULT_POLICY, Policy
+from ..session import materialize
 from ..sources import advisories as SA
 from ..sources.registry import package_documents
 from ..sources.tables import Inputs
@@ -49,12 +50,13 @@ class AdvisoryTables:
 
 def advisory_tables(raw: DataFrame, as_of, policy: Policy = DEFAULT_POLICY,
                     v4_scores: DataFrame | None = None) -> AdvisoryTables:
-    entries = SA.advisory_entries(raw)
-    rows = SA.advisory_rows(raw)
+    # Parsed responses are written once; every later step reads them back.
+    entries = materialize(SA.advisory_entries(raw), "advisory_entries")
+    rows = materialize(SA.advisory_rows(raw), "advisory_rows")
     kept = OA.dedupe_advisories(entries, rows)
     accepted, rejected = OA.fix_times(rows)
     rated = OA.rate_advisories(entries, v4_scores)
-    stats = OA.advisory_stats(kept, accepted, rated, as_of, policy)
+    stats = materialize(OA.advisory_stats(kept, accepted, rated, as_of, policy), "advisory_stats")
     security = rules.security_notes(stats, policy)
     return AdvisoryTables(rows, kept, accepted, rejected, rated, stats, security,
                           SA.advisory_check_failures(raw))
@@ -84,14 +86,16 @@ class RepositoryTables:
 def repository_tables(links: DataFrame, inp: Inputs, as_of,
                       policy: Policy = DEFAULT_POLICY) -> RepositoryTables:
     """All repository-level facts and notes for the links in ``links``."""
-    triage = triage_sources(links, inp.clone_log)
+    triage = materialize(triage_sources(links, inp.clone_log), "triage")
     usable = triage.where(F.col("triage") == "ok").select("source_url")
     commits = inp.commits.where(F.col("sha").isNotNull()).join(usable, "source_url", "left_semi")
-    facts = A.repository_facts(commits, as_of, policy)
+    facts = materialize(A.repository_facts(commits, as_of, policy), "repository_facts")
     files = inp.repo_files.join(usable, "source_url", "left_semi")
-    identified = L.identify_licenses(files, inp.license_templates, policy)
+    identified = materialize(L.identify_licenses(files, inp.license_templates, policy),
+                             "identified_licenses")
     legal = L.legal_codes(identified, usable)
-    destinations = M.package_destinations(M.manifest_names(files), files)
+    destinations = materialize(M.package_destinations(M.manifest_names(files), files),
+                               "package_destinations")
     j = (triage.join(facts.withColumn("_has_commits", F.lit(True)), "source_url", "left")
          .join(legal, "source_url", "left"))
     ok = F.col("triage") == "ok"
@@ -104,9 +108,9 @@ def repository_tables(links: DataFrame, inp: Inputs, as_of,
                       rules.health_codes(F.col("latest_commit"), F.col("peak"),
                                          F.col("recent_authors"), policy),
                       F.coalesce(F.col("legal_codes"), _empty()))))
-    notes = j.select("source_url", "triage", has_commits.alias("has_commits"),
-                     "first_commit", "latest_commit", "recent_authors", "peak",
-                     repo_codes.alias("repo_codes"))
+    notes = materialize(j.select("source_url", "triage", has_commits.alias("has_commits"),
+                                 "first_commit", "latest_commit", "recent_authors", "peak",
+                                 repo_codes.alias("repo_codes")), "repository_notes")
     return RepositoryTables(triage, facts, identified, legal, destinations, notes)
 
 
@@ -127,7 +131,7 @@ def package_notes_table(packages: DataFrame, repos: RepositoryTables, security:
     """
     key = package_key() if key is None else key
     pk = packages.withColumn("source_url", nonempty(F.col("source_url"))).withColumn("_pkg", key)
-    full = pk.join(repos.notes, "source_url", "left")
+    full = materialize(pk.join(repos.notes, "source_url", "left"), "package_sources")
     analysable = (F.col("triage") == "ok") & F.col("has_commits")
     # Package rules only for packages whose repository was analysed.
     eligible = full.where((F.col("status") == "ok") & analysable).select(
@@ -169,6 +173,7 @@ def scoring_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     packages = P.package_table(package_documents(inp.registry_raw))
     if overrides is not None:
         packages = apply_overrides(packages, overrides)
+    packages = materialize(packages, "packages")
     adv = advisory_tables(inp.advisories_raw, as_of, policy, v4_scores)
     links = P.source_worklist(packages)
     repos = repository_tables(links, inp, as_of, policy)
@@ -254,7 +259,8 @@ def score_requests(requests: DataFrame, inp: Inputs, as_of=DEFAULT_AS_OF,
     notes, and the four verdicts with their notes.
     """
     from .registry import effective_sources
-    packages = packages if packages is not None else P.package_table(package_documents(inp.registry_raw))
+    if packages is None:
+        packages = materialize(P.package_table(package_documents(inp.registry_raw)), "packages")
     if security is None:
         security = advisory_tables(inp.advisories_raw, as_of, policy).security
     eff = effective_sources(requests, packages.select(*P.ALL_PACKAGES_COLUMNS))

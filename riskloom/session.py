@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators assume. UTC keeps timestamp arithmetic in whole
 # UTC days; AQE coalesces small shuffles and splits skewed join partitions.
@@ -62,3 +63,20 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     os.makedirs(fallback, exist_ok=True)
     sc.setCheckpointDir(fallback)
     return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet stage table under the shared checkpoint
+    folder and return the table read back.
+
+    Stage outputs (packages, repository facts, licenses, advisories) feed
+    several later joins. Reading them back from files cuts the lineage, so
+    each consumer starts from the written table instead of recomputing the
+    whole upstream plan, a lost executor recomputes only its own stage,
+    and later scans prune columns and skip row groups by statistics.
+    """
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    path = f"{base.rstrip('/')}/stages/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

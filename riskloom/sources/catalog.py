@@ -111,4 +111,4 @@ def note_info(code: Column) -> Column:
 
 
 def category_name(rank: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(c) for c in CATEGORIES]), rank + 1)
+    return F.get(F.array(*[F.lit(c) for c in CATEGORIES]), rank.cast("int"))
