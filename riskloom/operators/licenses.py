@@ -107,8 +107,10 @@ class TemplateSet:
     single measured size that decides whether they are broadcast."""
 
     # Templates are broadcast while their total text stays under this many
-    # characters; their trigram index is bounded by the same figure.
-    MAX_BROADCAST_CHARS = 256 * 1024 * 1024
+    # characters. Their trigram index has at most one row per character, so
+    # it stays within a few hundred megabytes; beyond the cap both sides
+    # are shuffled on the trigram instead.
+    MAX_BROADCAST_CHARS = 8 * 1024 * 1024
 
     def __init__(self, templates: DataFrame):
         stats = templates.agg(F.count(F.lit(1)).alias("n"),
@@ -135,10 +137,23 @@ def _texts(contents: DataFrame) -> DataFrame:
     return d.select("content", F.sha2("content", 256).alias("cid"), cmp.alias("c_cmp"))
 
 
+# Distinct texts per trigram-matching task. Matching costs CPU per text
+# (each of its trigrams meets every template holding it), not per byte, so
+# a few megabytes of text must still be spread over many tasks.
+TEXTS_PER_TASK = 250
+
+
+def spread_texts(texts: DataFrame) -> DataFrame:
+    """``texts`` hash-partitioned on cid into enough tasks for its row count."""
+    n = texts.count()
+    parts = max(texts.sparkSession.sparkContext.defaultParallelism, -(-n // TEXTS_PER_TASK))
+    return texts.repartition(parts, "cid")
+
+
 def _shared_counts(texts: DataFrame, ts: "TemplateSet") -> DataFrame:
     """cid, template_id, shared: shared distinct trigrams of each pair that
     has any; the template index side is size-checked before broadcast."""
-    grams = texts.select("cid", F.explode(_trigrams(F.col("c_cmp"))).alias("tri"))
+    grams = spread_texts(texts).select("cid", F.explode(_trigrams(F.col("c_cmp"))).alias("tri"))
     index = ts.side(_template_index(ts.prepared))
     return grams.join(index, "tri").groupBy("cid", "template_id").agg(
         F.count(F.lit(1)).alias("shared"))

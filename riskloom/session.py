@@ -15,6 +15,10 @@ BASE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Per-group top-k windows (the 2,500 license files kept per repository)
+    # get a map-side limit before the shuffle, so a repository holding a
+    # large share of all files sends at most k rows per map task.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "4096",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
