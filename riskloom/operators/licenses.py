@@ -131,10 +131,17 @@ def _template_index(prepared: DataFrame) -> DataFrame:
 
 
 def _texts(contents: DataFrame) -> DataFrame:
-    """Distinct texts keyed by a content hash, with comparison text."""
-    d = contents.select("content").distinct()
+    """Distinct texts keyed by a content hash, with comparison text and its
+    number of distinct trigrams.
+
+    The trigram count is a stored column: computed in a later join's
+    projection, generated code would evaluate it once per matched
+    template instead of once per text.
+    """
+    d = spread_texts(materialize(contents.select("content").distinct(), "license_contents"))
     cmp = comparison_text(F.col("content"))
-    return d.select("content", F.sha2("content", 256).alias("cid"), cmp.alias("c_cmp"))
+    with_cmp = d.select("content", F.sha2("content", 256).alias("cid"), cmp.alias("c_cmp"))
+    return with_cmp.withColumn("c_n", F.size(_trigrams(F.col("c_cmp"))))
 
 
 # Distinct texts per trigram-matching task. Matching costs CPU per text
@@ -144,10 +151,10 @@ TEXTS_PER_TASK = 250
 
 
 def spread_texts(texts: DataFrame) -> DataFrame:
-    """``texts`` hash-partitioned on cid into enough tasks for its row count."""
+    """``texts`` spread round-robin over enough tasks for its row count."""
     n = texts.count()
     parts = max(texts.sparkSession.sparkContext.defaultParallelism, -(-n // TEXTS_PER_TASK))
-    return texts.repartition(parts, "cid")
+    return texts.repartition(parts)
 
 
 def _shared_counts(texts: DataFrame, ts: "TemplateSet") -> DataFrame:
@@ -194,7 +201,7 @@ def _similar_from(texts: DataFrame, shared: DataFrame, ts: "TemplateSet",
     """Nearest template per text. Texts sharing no trigram with any template
     score 0 against all of them, so their best match is ``fallback``, the
     least template id (and its kind)."""
-    sizes = texts.select("cid", F.size(_trigrams(F.col("c_cmp"))).alias("c_n"))
+    sizes = texts.select("cid", "c_n")
     tsizes = ts.side(ts.prepared.select("template_id", "t_n", "kind"))
     pairs = shared.join(sizes, "cid").join(tsizes, "template_id")
     dice = F.when(F.col("c_n") + F.col("t_n") == 0, F.lit(0.0)).otherwise(
@@ -268,7 +275,7 @@ def identify_licenses(files: DataFrame, templates: DataFrame,
                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """License table per repository file: each distinct text classified once,
     then attached to every path holding it."""
-    rows = license_files(files, policy.max_license_files)
+    rows = materialize(license_files(files, policy.max_license_files), "license_files")
     classes = classify_texts(rows, templates, policy.similarity_threshold)
     return rows.join(classes, "content").select(*IDENTIFY_COLUMNS)
 

@@ -13,7 +13,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The count reads only the (small, reference-sized) side. Larger sides
+    The count reads only the (small, lookup-sized) side. Larger sides
     are returned unmarked so the planner picks a shuffle join.
     """
     n = df.limit(max_rows + 1).count()

@@ -8,7 +8,7 @@ adaptive execution splits at the join.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +114,12 @@ def repository_tables(links: DataFrame, inp: Inputs, as_of,
     return RepositoryTables(triage, facts, identified, legal, destinations, notes)
 
 
+def union_repository_tables(a: RepositoryTables, b: RepositoryTables) -> RepositoryTables:
+    """Repository tables of two disjoint sets of links, combined."""
+    return RepositoryTables(*[getattr(a, f.name).unionByName(getattr(b, f.name))
+                              for f in fields(RepositoryTables)])
+
+
 def package_key() -> Column:
     """Row key of a package: ecosystem and name joined by a separator that
     cannot occur in either."""
@@ -248,13 +254,17 @@ def score_packages(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 def score_requests(requests: DataFrame, inp: Inputs, as_of=DEFAULT_AS_OF,
                    policy: Policy = DEFAULT_POLICY,
                    packages: DataFrame | None = None,
-                   security: DataFrame | None = None) -> DataFrame:
+                   security: DataFrame | None = None,
+                   repos: RepositoryTables | None = None) -> DataFrame:
     """Score each request (request_id, ecosystem, package_name, source_url).
 
     The request's own link overrides the registry's; unsupported
     ecosystems are rejected; a package missing from the registry is scored
     as not found. Each request depends only on itself and the stored
     tables, so scoring requests in any split gives the same rows.
+    ``packages``, ``security`` and ``repos`` may be passed in precomputed
+    (a stream computes them once); repositories missing from ``repos``
+    (links a request supplies) are analysed on the spot.
     Columns: request_id, ecosystem, package_name, origin, source_url,
     notes, and the four verdicts with their notes.
     """
@@ -272,7 +282,12 @@ def score_requests(requests: DataFrame, inp: Inputs, as_of=DEFAULT_AS_OF,
                     "source_url", "release_date", "license_text", "license_kind",
                     F.when(F.col("package_status") == "ok", "ok").otherwise("not_found").alias("status")))
     links = rows.where(F.col("source_url").isNotNull() & (F.col("source_url") != "")).select("source_url")
-    repos = repository_tables(links, inp, as_of, policy)
+    if repos is None:
+        repos = repository_tables(links, inp, as_of, policy)
+    else:
+        new_links = links.join(repos.triage.select("source_url"), "source_url", "left_anti")
+        if not new_links.isEmpty():
+            repos = union_repository_tables(repos, repository_tables(new_links, inp, as_of, policy))
     notes = package_notes_table(rows, repos, security, policy,
                                 key=F.col("request_id").cast("string"))
     scored_out = notes.select("request_id", "ecosystem", F.col("name").alias("package_name"), "origin",

@@ -134,22 +134,32 @@ def run_score_request_stream(spark: SparkSession, folder: str, tables_root: str,
 
     Each micro-batch is scored and written to its own batch folder, which a
     replay overwrites; the result is the union of all batch folders, equal
-    to batch scoring of every request.
+    to batch scoring of every request. The package table, security notes
+    and the repository tables of every registry link are built once, before
+    the stream starts; a micro-batch analyses only repositories that its
+    requests name and those tables lack.
     """
-    from ..plans.scoring import score_requests
+    from ..operators import packages as P
+    from ..plans.scoring import advisory_tables, repository_tables, score_requests
+    from ..session import materialize
+    from ..sources.registry import package_documents
     inp = Inputs(spark, tables_root)
+    packages = materialize(P.package_table(package_documents(inp.registry_raw)), "packages")
+    security = advisory_tables(inp.advisories_raw, as_of, policy).security
+    repos = repository_tables(P.source_worklist(packages), inp, as_of, policy)
     out = f"{work}/scores"
     stream = file_stream(spark, folder, "requests", file_glob, max_files_per_trigger)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        scored = score_requests(batch, inp, as_of, policy)
+        scored = score_requests(batch, inp, as_of, policy, packages, security, repos)
         scored.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     _run(stream.writeStream.foreachBatch(score), f"{work}/checkpoint")
     try:
         return spark.read.parquet(out).drop("batch_id")
     except Exception:
-        return score_requests(spark.createDataFrame([], SCHEMAS["requests"]), inp, as_of, policy)
+        return score_requests(spark.createDataFrame([], SCHEMAS["requests"]), inp, as_of, policy,
+                              packages, security, repos)
 
 
 def score_request_stream(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,

@@ -7,7 +7,6 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 import time
 from datetime import date, datetime, timezone
@@ -15,11 +14,11 @@ from decimal import Decimal
 
 import pytest
 
+from riskloom.session import build_session
+
+# Instants are compared in UTC whatever the machine's zone.
 os.environ["TZ"] = "UTC"
 time.tzset()
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from riskloom.session import build_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")

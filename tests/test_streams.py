@@ -59,3 +59,20 @@ def test_registry_upsert_stream_equals_batch_merge(spark):
     cols = ["ecosystem", "name", "http_status", "fetched_at", "body"]
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
     assert {r.name: r.body for r in streamed.collect()} == {"a": '{"v": 2}', "b": '{"v": 3}'}
+
+
+def test_score_request_stream_equals_batch_across_restart(spark, data_dir):
+    from riskloom.plans.scoring import score_request_batch
+    tables = os.path.join(data_dir, "sf0.001")
+    folder, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    requests = pq.read_table(os.path.join(tables, "requests.parquet"))
+    half = requests.num_rows // 2
+    pq.write_table(requests.slice(0, half), os.path.join(folder, "requests-1.parquet"))
+    jobs.run_score_request_stream(spark, folder, tables, work, file_glob="requests-*")
+    pq.write_table(requests.slice(half), os.path.join(folder, "requests-2.parquet"))
+    streamed = jobs.run_score_request_stream(spark, folder, tables, work, file_glob="requests-*")
+    batch = score_request_batch(spark, tables)
+    cols = batch.columns
+    assert streamed.count() == requests.num_rows
+    assert sorted(map(tuple, streamed.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, batch.select(*cols).collect()), key=repr)
