@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import fold_python_name
+from ..session import materialize
 from ..sources.registry import is_json_object
 
 MANIFEST_KINDS = ["pyproject.toml", "setup.cfg", "setup.py", "package.json"]
@@ -93,6 +94,8 @@ def package_destinations(names: DataFrame, files: DataFrame) -> DataFrame:
     setup.cfg name; a 'typeshed' pyproject adds one 'pypi/types-X' per
     stubs/X/METADATA.toml.
     """
+    # Four branches read the names; the parser runs once.
+    names = materialize(names, "manifest_names")
     primary_kinds = ["pyproject.toml", "setup.cfg"]
     has_primary = (names.where(F.col("file_kind").isin(primary_kinds))
                    .select("source_url").distinct())
