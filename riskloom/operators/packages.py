@@ -41,7 +41,11 @@ def pypi_source_url(project_urls: Column) -> Column:
                              lambda e: e["value"])
         return F.try_element_at(values, F.lit(-1))
 
-    return F.coalesce(*[canonical_source_url(last_value(k)) for k in PYPI_URL_KEYS])
+    # One canonicaliser applied over the candidates in priority order keeps
+    # the generated code small.
+    candidates = F.array(*[last_value(k) for k in PYPI_URL_KEYS])
+    canonical = F.filter(F.transform(candidates, canonical_source_url), lambda u: u.isNotNull())
+    return F.try_element_at(canonical, F.lit(1))
 
 
 def classifier_license(classifier: Column) -> Column:

@@ -1,9 +1,8 @@
 """Dated snapshots and atomically replaced stores.
 
-Snapshots are Parquet partitioned by snapshot date and ecosystem, written
-with dynamic partition overwrite so re-writing a date replaces only that
-date, and rebalanced before the write so each partition gets a few large
-files. Stores that must be replaced as a whole are written to a new
+Snapshots are Parquet partitioned by snapshot date and ecosystem. Writing
+a date replaces that date's folder only, and rows are rebalanced before
+the write so each partition gets a few large files. Stores that must be replaced as a whole are written to a new
 version folder; a small pointer file naming the complete version is
 swapped last, so readers never see a half-written store.
 """
@@ -21,12 +20,15 @@ POINTER = "_CURRENT"
 
 def write_snapshot(df: DataFrame, root: str, snapshot_date: str,
                    partition_by: tuple[str, ...] = ("ecosystem",)) -> None:
-    """Write ``df`` as the snapshot of ``snapshot_date`` under ``root``."""
-    dated = df.withColumn("snapshot_date", F.lit(snapshot_date))
-    parts = ["snapshot_date", *partition_by]
-    (dated.hint("rebalance", *parts).write
-     .option("partitionOverwriteMode", "dynamic")
-     .mode("overwrite").partitionBy(*parts).parquet(root))
+    """Write ``df`` as the snapshot of ``snapshot_date`` under ``root``.
+
+    The date's folder is replaced as a whole, so a partition that the new
+    rows lack (an ecosystem with no rows left) does not survive from an
+    earlier write of the same date; other dates are untouched.
+    """
+    (df.hint("rebalance", *partition_by).write
+     .mode("overwrite").partitionBy(*partition_by)
+     .parquet(f"{root.rstrip('/')}/snapshot_date={snapshot_date}"))
 
 
 def read_snapshot(spark: SparkSession, root: str, snapshot_date: str, schema: T.StructType,
