@@ -27,8 +27,9 @@ def spark():
                             extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     # Tests own their checkpoint folder; a cluster names a shared one instead.
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-test-ckpt-"))
+    sc = session.sparkContext
+    if not (sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-test-ckpt-"))
     yield session
     session.stop()
 
