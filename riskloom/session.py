@@ -20,6 +20,10 @@ BASE_CONF = {
     # large share of all files sends at most k rows per map task.
     "spark.sql.optimizer.windowGroupLimitThreshold": "4096",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (one row per package) is kept on local disk by
+    # RocksDB rather than in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

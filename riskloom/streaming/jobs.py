@@ -46,6 +46,37 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
+def append_changes(changes: DataFrame, log: str, batch_id: int) -> None:
+    """Write one micro-batch of changed keys as the log folder of its batch.
+
+    A replayed batch overwrites its own folder, so the log never holds a
+    batch twice.
+    """
+    changes.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+
+
+def latest_changes(spark: SparkSession, log: str, schema: T.StructType,
+                   keys: list[str]) -> DataFrame:
+    """Current row per key: the one from the newest batch that changed it.
+
+    The streaming state emits a key's full current value whenever it
+    changes, so the newest batch holding a key holds its current row. One
+    partial-then-final aggregation; a key changed in many batches costs one
+    row per map task.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    rows = spark.read.schema(full).option("basePath", log).parquet(log)
+    payload = [f.name for f in schema.fields if f.name not in keys]
+    return (rows.groupBy(*keys)
+            .agg(F.max_by(F.struct(*payload), F.col("batch_id")).alias("_row"))
+            .select(*keys, "_row.*"))
+
+
+def _has_batches(spark: SparkSession, log: str) -> bool:
+    fs, path = S._hadoop_fs(spark, log)
+    return fs.exists(path)
+
+
 # ---------------------------------------------------------------- lookups
 
 def recent_packages_state(lookups: DataFrame) -> DataFrame:
@@ -63,17 +94,20 @@ def run_recent_packages_stream(spark: SparkSession, folder: str, work: str,
     """Process every available lookup file into the live view and return it.
 
     The aggregate state lives in the checkpoint, so a restart resumes
-    exactly; each micro-batch replaces the view with the full state.
+    exactly. Each micro-batch emits only the packages it changed (update
+    mode) and appends them to the view's log; the view is the newest row
+    per package.
     """
     stream = recent_packages_state(file_stream(spark, folder, "lookups", file_glob, max_files_per_trigger))
-    view = f"{work}/view"
+    log = f"{work}/view"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        S.replace_store(batch, view)
+        append_changes(batch, log, batch_id)
 
-    _run(stream.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/checkpoint")
-    out = S.read_store(spark, view, RECENT_SCHEMA)
-    return out if out is not None else spark.createDataFrame([], RECENT_SCHEMA)
+    _run(stream.writeStream.outputMode("update").foreachBatch(publish), f"{work}/checkpoint")
+    if not _has_batches(spark, log):
+        return spark.createDataFrame([], RECENT_SCHEMA)
+    return latest_changes(spark, log, RECENT_SCHEMA, ["ecosystem", "package_name"])
 
 
 def recent_packages_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -98,24 +132,27 @@ def run_registry_upsert_stream(spark: SparkSession, folder: str, work: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert streamed registry fetches into the package store.
 
-    The store itself is the state: each micro-batch merges its rows with
-    the current store (latest storable fetch per key wins, failures are
-    ignored) and replaces the store atomically. The merge is idempotent,
-    so a replayed batch changes nothing, and an older fetch arriving late
-    never replaces a newer stored row.
+    The latest storable fetch per key (status 200 or 404, latest
+    fetched_at, ties by the greatest body) is a streaming aggregate whose
+    state lives in the checkpoint, so a restart resumes exactly and an
+    older fetch arriving late never replaces a newer one. Each micro-batch
+    appends only the keys it changed, so its cost follows the batch, not
+    the store; a replayed batch overwrites its own log folder.
     """
-    store = f"{work}/store"
+    log = f"{work}/store"
     stream = file_stream(spark, folder, "registry_raw", file_glob, max_files_per_trigger)
+    storable = stream.where(F.col("http_status").isin(FR.STORABLE_STATUS))
+    best = F.max_by(F.struct("http_status", "fetched_at", "body"), F.struct("fetched_at", "body"))
+    latest = (storable.groupBy("ecosystem", "name").agg(best.alias("_row"))
+              .select("ecosystem", "name", "_row.*"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = S.read_store(spark, store, STORE_SCHEMA)
-        if current is None:
-            current = spark.createDataFrame([], STORE_SCHEMA)
-        S.replace_store(FR.merge_snapshot(current, batch), store)
-
-    _run(stream.writeStream.foreachBatch(upsert), f"{work}/checkpoint")
-    out = S.read_store(spark, store, STORE_SCHEMA)
-    return out if out is not None else spark.createDataFrame([], STORE_SCHEMA)
+        append_changes(batch, log, batch_id)
+
+    _run(latest.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint")
+    if not _has_batches(spark, log):
+        return spark.createDataFrame([], STORE_SCHEMA)
+    return latest_changes(spark, log, STORE_SCHEMA, ["ecosystem", "name"])
 
 
 def registry_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
