@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import sorted_join
 from .registry import is_json_object, latest_per_key
 
 CHECKED_ECOSYSTEMS = ["pypi", "npm"]
@@ -48,7 +47,8 @@ def advisory_rows(raw: DataFrame) -> DataFrame:
     return advisory_entries(raw).select(
         "ecosystem", "package", F.col("position").cast("int"),
         v["id"].alias("advisory_id"),
-        sorted_join(F.coalesce(v["aliases"], F.array().cast("array<string>"))).alias("aliases"),
+        F.array_join(F.array_sort(F.coalesce(v["aliases"], F.array().cast("array<string>"))), ",")
+        .alias("aliases"),
         v["published"].alias("published"),
         v["modified"].alias("modified"),
         F.coalesce(F.size(v["severity"]), F.lit(0)).cast("int").alias("n_severity"),
