@@ -60,13 +60,16 @@ def registry_rejects(raw: DataFrame) -> DataFrame:
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row with the latest fetched_at; ties keep the greatest body.
+    """Per key, the row with the latest fetched_at; ties keep the greatest body,
+    then the greatest value of the remaining columns, so the choice never
+    depends on how rows are split between tasks.
 
     One partial-then-final aggregation: each map task keeps only its best
     row per key before the shuffle, so a key fetched many times is cheap.
     """
     payload = [c for c in rows.columns if c not in keys]
-    best = F.max_by(F.struct(*payload), F.struct("fetched_at", "body"))
+    rest = [c for c in payload if c not in ("fetched_at", "body")]
+    best = F.max_by(F.struct(*payload), F.struct("fetched_at", "body", *rest))
     return rows.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*")
 
 

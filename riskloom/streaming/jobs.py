@@ -142,7 +142,8 @@ def run_registry_upsert_stream(spark: SparkSession, folder: str, work: str,
     log = f"{work}/store"
     stream = file_stream(spark, folder, "registry_raw", file_glob, max_files_per_trigger)
     storable = stream.where(F.col("http_status").isin(FR.STORABLE_STATUS))
-    best = F.max_by(F.struct("http_status", "fetched_at", "body"), F.struct("fetched_at", "body"))
+    best = F.max_by(F.struct("http_status", "fetched_at", "body"),
+                    F.struct("fetched_at", "body", "http_status"))
     latest = (storable.groupBy("ecosystem", "name").agg(best.alias("_row"))
               .select("ecosystem", "name", "_row.*"))
 

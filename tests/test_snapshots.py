@@ -27,12 +27,13 @@ def frame(spark, rows):
 
 
 def model(rows):
-    """Latest storable fetch per key, ties broken by the greatest body."""
+    """Latest storable fetch per key; ties by the greatest body, then the
+    greatest status."""
     best = {}
     for e, n, s, h, b in rows:
         if s not in (200, 404):
             continue
-        if (e, n) not in best or (h, b) > best[(e, n)][1:]:
+        if (e, n) not in best or (h, b, s) > (best[(e, n)][1], best[(e, n)][2], best[(e, n)][0]):
             best[(e, n)] = (s, h, b)
     return sorted((e, n, s, T0 + timedelta(hours=h), b) for (e, n), (s, h, b) in best.items())
 
