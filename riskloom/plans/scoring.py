@@ -52,7 +52,7 @@ def advisory_tables(raw: DataFrame, as_of, policy: Policy = DEFAULT_POLICY,
                     v4_scores: DataFrame | None = None) -> AdvisoryTables:
     # Parsed responses are written once; every later step reads them back.
     entries = materialize(SA.advisory_entries(raw), "advisory_entries")
-    rows = materialize(SA.advisory_rows(raw), "advisory_rows")
+    rows = materialize(SA.rows_of_entries(entries), "advisory_rows")
     kept = OA.dedupe_advisories(entries, rows)
     accepted, rejected = OA.fix_times(rows)
     rated = OA.rate_advisories(entries, v4_scores)

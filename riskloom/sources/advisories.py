@@ -43,8 +43,13 @@ def advisory_entries(raw: DataFrame) -> DataFrame:
 def advisory_rows(raw: DataFrame) -> DataFrame:
     """ecosystem, package, position, advisory_id, aliases, published,
     modified, n_severity."""
+    return rows_of_entries(advisory_entries(raw))
+
+
+def rows_of_entries(entries: DataFrame) -> DataFrame:
+    """The flat advisory rows of parsed entries (see ``advisory_rows``)."""
     v = F.col("v")
-    return advisory_entries(raw).select(
+    return entries.select(
         "ecosystem", "package", F.col("position").cast("int"),
         v["id"].alias("advisory_id"),
         F.array_join(F.array_sort(F.coalesce(v["aliases"], F.array().cast("array<string>"))), ",")
