@@ -6,15 +6,42 @@ Every function takes the session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import exact_copies, mixing, token_lengths, url_rules
+from . import exact_copies, languages, mixing, page_text, token_lengths, toxicity, url_rules
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a row belongs to one of ``folds`` parts, dealt by the checksum of its doc_id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a third of them is held out from training."""
+    docs = read(spark, folder, "documents")
+    held_out = in_fold(3, 1)
+    weights = toxicity.fit_toxicity(docs.where(~held_out), read(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, weights).withColumn("held_out", held_out)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every crawled page."""
+    return page_text.extract_texts(read(spark, folder, "pages"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out from training."""
+    docs = read(spark, folder, "documents")
+    held_out = in_fold(4, 2)
+    model = languages.fit_languages(docs.where(~held_out))
+    return languages.label_languages(docs, model).withColumn("held_out", held_out)
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are copies of another, and which copy stays."""
     return exact_copies.group_copies(read(spark, folder, "documents"))
