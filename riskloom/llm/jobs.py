@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_copies, languages, mixing, page_text, token_lengths, toxicity, url_rules
+from . import benchmark_leaks, exact_copies, languages, mixing, page_text, token_lengths, toxicity, url_rules
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -60,3 +60,8 @@ def context_budget(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every crawled page."""
     return url_rules.judge_urls(read(spark, folder, "pages"))
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return benchmark_leaks.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
