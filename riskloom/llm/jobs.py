@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import benchmark_leaks, exact_copies, languages, mixing, page_text, token_lengths, toxicity, url_rules
+from . import benchmark_leaks, exact_copies, languages, mixing, near_copies, page_text, token_lengths, toxicity, url_rules
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -65,3 +65,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents."""
     return benchmark_leaks.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_copies.group_near_copies(read(spark, folder, "documents"))
