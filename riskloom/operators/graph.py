@@ -74,32 +74,39 @@ def reachability(graph: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """node, component: the least node id (binary string order) of each
-    node's connected component, for an undirected edge list (a, b).
+    """node, component: the least node id of each node's connected component,
+    for an undirected edge list (a, b); null ends are ignored.
 
-    Min-label propagation: each round every node takes the least label
-    among itself and its neighbours; rounds = component diameter. Labels
-    are combined with a map-side min, so a hub node costs one partial row
-    per map task.
+    Alternating stars: each round first links every node's larger neighbours,
+    then its smaller ones, to the least node around it. Paths shorten with
+    every round, so a chain of n nodes takes some log n rounds. Only minima
+    are combined per node, and no node's neighbours are gathered in one row.
     """
-    und = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    und = und.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    nodes = und.select(F.col("src").alias("node")).distinct()
-    labels = nodes.select("node", F.col("node").alias("label"))
-    round_no = 1
-    while round_no < MAX_ROUNDS:
-        offers = (und.join(labels.select(F.col("node").alias("src"), "label"), "src")
-                  .select(F.col("dst").alias("node"), "label"))
-        new = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")))
-        new = materialize(new, f"component-labels-{round_no}")
-        changed = (new.join(labels.select("node", F.col("label").alias("old")), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+    links = (edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near"))
+             .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct())
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("near").alias("node"), F.col("node").alias("near")))
+        least = both.groupBy("node").agg(F.min("near").alias("least"))
+        least = least.select("node", F.least("node", "least").alias("least"))
+        links = (both.join(least, "node").where(F.col("near") > F.col("node"))
+                 .select(F.col("near").alias("node"), F.col("least").alias("near")).distinct())
+        least = links.groupBy("node").agg(F.min("near").alias("least"))
+        links = links.join(least, "node")
+        links = materialize(
+            links.select(F.col("near").alias("node"), F.col("least").alias("near"))
+            .unionByName(links.select("node", F.col("least").alias("near")))
+            .where(F.col("node") != F.col("near")).distinct(), "component-links")
+        # Equal counts and hash sums of two rounds mean equal links.
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-        round_no += 1
-    return labels.select("node", F.col("label").alias("component"))
+        before = now
+    roots = links.select(F.col("near").alias("node"), F.col("near").alias("component")).distinct()
+    alone = (edges.where(F.col("a") == F.col("b")).select(F.col("a").alias("node")).distinct()
+             .join(links.select("node").unionByName(roots.select("node")), "node", "left_anti"))
+    return (links.select("node", F.col("near").alias("component")).unionByName(roots)
+            .unionByName(alone.select("node", F.col("node").alias("component"))))
 
 
 def ensure_checkpoints(spark: SparkSession, fallback: str | None = None) -> str:
