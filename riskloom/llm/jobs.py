@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import benchmark_leaks, exact_copies, languages, mixing, near_copies, page_text, token_lengths, toxicity, url_rules
+from . import benchmark_leaks, exact_copies, languages, mixing, near_copies, page_text, repeated_passages, token_lengths, toxicity, url_rules
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -70,3 +70,8 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_copies.group_near_copies(read(spark, folder, "documents"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without passages found elsewhere."""
+    return repeated_passages.remove_repeats(read(spark, folder, "documents")).drop("kept")
