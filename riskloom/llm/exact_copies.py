@@ -2,10 +2,10 @@
 
 Texts are equal when they are identical after white space is deleted. Each
 text is cut into chunks at sentence ends, so the cuts depend on content
-alone. Every distinct chunk crosses the network once, to check that its short
-identifier stands for one content only; afterwards documents are compared by
-their recipes, the ordered lists of chunk identifiers, and long texts never
-move again.
+alone. Chunks are named by short identifiers, and a pass over all chunks
+verifies by their digests that no identifier stands for two contents. Documents
+are then compared by their recipes, the ordered lists of chunk identifiers, so
+long texts never move between machines.
 
 Defined cases: a null text counts as empty, and all empty texts are copies of
 each other. Rows repeated under one doc_id are kept or dropped together.
@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.sizing import broadcast_if_small
 from ..session import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -43,10 +44,9 @@ def group_copies(docs: DataFrame, identifier: Callable[[Column], Column] = chunk
                            F.translate(text, WHITE_SPACE, "").alias("body"))
                .select("doc_id", "n_chars", F.sha2("body", 256).alias("text_sha256"),
                        F.regexp_extract_all("body", F.lit(CHUNK), F.lit(0)).alias("chunks")))
-    contents = (chunked.select(F.explode("chunks").alias("chunk"))
-                .select(identifier(F.col("chunk")).alias("id"), "chunk").distinct())
-    shared = (contents.withColumn("digest", F.sha2("chunk", 256)).groupBy("id")
-              .agg(F.min("digest").alias("first"), F.max("digest").alias("last"))
+    shared = (chunked.select(F.explode("chunks").alias("chunk"))
+              .select(identifier(F.col("chunk")).alias("id"), F.sha2("chunk", 256).alias("digest"))
+              .groupBy("id").agg(F.min("digest").alias("first"), F.max("digest").alias("last"))
               .where(F.col("first") != F.col("last")).select("id"))
     shared = materialize(shared, "shared-chunk-ids")
     if shared.isEmpty():
@@ -67,5 +67,5 @@ def group_copies(docs: DataFrame, identifier: Callable[[Column], Column] = chunk
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    kept = group_copies(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    copies = group_copies(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)

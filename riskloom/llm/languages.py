@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.sizing import broadcast_if_small
+from ..session import materialize
 from .characters import join_codes, lower_letters, text_groups, word_bounds
 
 BUCKETS = 1 << 16
@@ -40,6 +42,8 @@ LEAST_SCRIPT_SHARE = 0.02
 SWITCH_PENALTY = 12.0
 IMPOSSIBLE = -100.0
 BLOCK = 256
+# A document has a main language when that labels at least this share of its letters.
+MAIN_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -210,3 +214,11 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
                            F.expr("cast(array() as array<struct<start: int, end: int, lang: string>>)").alias("spans"))
     return docs.select("doc_id", "text").mapInPandas(
         label, "doc_id long, lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>")
+
+
+def drop_unreadable(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a main language, with all their columns; ``lang`` holds known languages."""
+    labelled = label_languages(docs, fit_languages(docs))
+    rejected = labelled.where((F.col("lang_pred") == "und") | (F.col("score") < MAIN_SHARE)).select("doc_id").distinct()
+    rejected = materialize(rejected, "without-language")
+    return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti").select(*docs.columns)

@@ -106,3 +106,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     copies = F.col("rounds") + F.coalesce((F.col("hash") < F.col("threshold")).cast("long"), F.lit(0))
     return (sized.join(broadcast_if_small(plan), "source_no").withColumn("copies", copies)
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"))
+
+
+def add_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with all their columns and how many ``copies`` it holds."""
+    others = [c for c in docs.columns if c != "copies"]
+    taken = materialize(mix_sources(docs).where("copies > 0").select("doc_id", "copies").distinct(), "mix-copies")
+    return docs.select(*others).join(broadcast_if_small(taken), "doc_id").select(*others, "copies")

@@ -254,5 +254,5 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay: of each group the document with the smallest doc_id."""
-    kept = group_near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    copies = group_near_copies(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
