@@ -3,9 +3,9 @@
 Every block of text belongs to the path of block elements that lead to it.
 Paths with much text and punctuation per block are content, paths with little
 are furniture. The ratios of a path are smoothed with those of its siblings
-and fused into one weight; the element that gathers most of the weight is the
-article, and the sections beside the text in it must reach a share of the
-best section's weight. Elements that never hold article text (menus, forms,
+and fused into one weight, and the element that gathers most of the weight is
+the article. Unless the page marks it as such, sections beside the text in it
+must reach a share of the best path's weight. Elements that never hold article text (menus, forms,
 scripts, reader comments and the like) are left out by tag or class.
 
 Defined cases: a null page counts as empty and has an empty text. Markup that
@@ -134,6 +134,10 @@ def path_weights(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     return {path: smooth(path, 1) * (1 + smooth(path, 2)) for path in {block.path for block in blocks}}
 
 
+def is_article(path: tuple[str, ...]) -> bool:
+    return bool(path) and path[-1].startswith("article#")
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the article in page order, one per line."""
     blocks = text_blocks(html or "")
@@ -147,12 +151,12 @@ def main_text(html: str | None) -> str:
         if path and "#" in path[-1]:
             children[path[:-1]].append(path)
     article: tuple[str, ...] = ()
-    while children[article]:
+    while children[article] and not is_article(article):
         best = max(children[article], key=gathered.__getitem__)
         if gathered[best] < MAIN_SHARE * gathered[article]:
             break
         article = best
-    least = SECTION_SHARE * max(weights.values(), default=0)
+    least = 0 if is_article(article) else SECTION_SHARE * max(weights.values(), default=0)
     inside = len(article)
     return "\n".join(
         text for path, text in blocks
