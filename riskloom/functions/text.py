@@ -17,10 +17,13 @@ LINE_BREAK = r"\r\n|[\n\r\x0b\x0c\x1c\x1d\x1e\x85\u2028\u2029]"
 # "copyright" in any case.
 COPYRIGHT_LINE = r"(?iU)^[-\s\x1c-\x1f*•]*copyright"
 
-# A line-leading list marker followed by whitespace: digits with '.', ')'
-# or ':'; a lower-case letter or digits in parentheses; a roman numeral
-# with '.' or ')'.
-LIST_MARKER = (r"(?mdU)^" + WS + r"*(\d+[.):]|\([a-z0-9]+\)|[ivxIVX]+[.)])" + WS + "+")
+# A list marker opens a line and white space follows it. Numbers, arabic or
+# roman up to the thirties, end in a full stop, parenthesis or colon; letters
+# and roman numbers may stand in parentheses instead.
+ROMAN = "(?:[ivx]+|[IVX]+)"
+ENDED_NUMBER = rf"(?:\d+|{ROMAN})[:.)]"
+ENCLOSED = rf"\((?:[a-zA-Z]|{ROMAN})\)"
+LIST_MARKER = rf"(?mdU)^{WS}*(?:{ENDED_NUMBER}|{ENCLOSED}){WS}+"
 
 
 def collapse_ws(col: Column) -> Column:

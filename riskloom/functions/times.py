@@ -15,8 +15,8 @@ MICROS_PER_DAY = 86_400_000_000
 
 def parse_utc(col: Column) -> Column:
     """Timestamp from an ISO-like string, zone-less read as UTC (the session
-    zone); null when unreadable."""
-    return F.try_to_timestamp(F.trim(col))
+    zone); null when unreadable. A time without a date is unreadable too."""
+    return F.when(F.trim(col).rlike(r"^\d{4}"), F.try_to_timestamp(F.trim(col)))
 
 
 def parse_iso_datetime(col: Column) -> Column:

@@ -9,15 +9,14 @@ executor costs at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import fold_python_name
-from ..session import checkpoint_dir, materialize
+from ..session import materialize
 
 # The union of found pairs is rewritten as one table every this many rounds.
 COMPACT_EVERY = 4
-MAX_ROUNDS = 1000
 
 
 def dependency_graph(packages: DataFrame, edges: DataFrame, conda_deps: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def reachability(graph: DataFrame) -> DataFrame:
     known = graph.select("src_eco", "src", "dst_eco", "dst", F.lit(1).alias("dist"))
     frontier = known
     round_no = 1
-    while round_no < MAX_ROUNDS:
+    while True:
         step = (frontier.select("src_eco", "src", F.col("dst_eco").alias("mid_eco"),
                                 F.col("dst").alias("mid"), "dist")
                 .join(e.select(F.col("src_eco").alias("mid_eco"), F.col("src").alias("mid"),
@@ -107,7 +106,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
              .join(links.select("node").unionByName(roots.select("node")), "node", "left_anti"))
     return (links.select("node", F.col("near").alias("component")).unionByName(roots)
             .unionByName(alone.select("node", F.col("node").alias("component"))))
-
-
-def ensure_checkpoints(spark: SparkSession, fallback: str | None = None) -> str:
-    return checkpoint_dir(spark, fallback)

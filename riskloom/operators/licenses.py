@@ -90,8 +90,12 @@ def normalize_license_corpus(license_rows: DataFrame) -> DataFrame:
                            fingerprint(F.col("content")).alias("fingerprint"))
 
 
+# Every piece of one and of two characters.
+SHORT_PIECES = (r"(?s)(?=([^\x{DC00}-\x{DFFF}]))", r"(?s)(?=([^\x{DC00}-\x{DFFF}].))")
+
+
 def _trigrams(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(...))"), F.lit(1)))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=([^\x{DC00}-\x{DFFF}]..))"), F.lit(1)))
 
 
 def prepare_templates(templates: DataFrame) -> DataFrame:
@@ -144,17 +148,13 @@ def _texts(contents: DataFrame) -> DataFrame:
     return with_cmp.withColumn("c_n", F.size(_trigrams(F.col("c_cmp"))))
 
 
-# Distinct texts per trigram-matching task. Matching costs CPU per text
-# (each of its trigrams meets every template holding it), not per byte, so
-# a few megabytes of text must still be spread over many tasks.
-TEXTS_PER_TASK = 250
-
-
 def spread_texts(texts: DataFrame) -> DataFrame:
-    """``texts`` spread round-robin over enough tasks for its row count."""
-    n = texts.count()
-    parts = max(texts.sparkSession.sparkContext.defaultParallelism, -(-n // TEXTS_PER_TASK))
-    return texts.repartition(parts)
+    """``texts`` dealt over the session's shuffle partitions.
+
+    Matching costs CPU per text (each of its trigrams meets every template
+    holding it), not per byte, so few megabytes still need many tasks.
+    """
+    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _shared_counts(texts: DataFrame, ts: "TemplateSet") -> DataFrame:
@@ -169,6 +169,11 @@ def _shared_counts(texts: DataFrame, ts: "TemplateSet") -> DataFrame:
 def _spdx_from(texts: DataFrame, shared: DataFrame, ts: "TemplateSet") -> DataFrame:
     spdx = ts.prepared.where(F.col("spdx_id").isNotNull() & (F.col("t_cmp") != ""))
     cand = shared.join(ts.side(spdx), "template_id").where(F.col("shared") == F.col("t_n"))
+    # Templates under three characters have no trigram; they are looked up among the shorter pieces.
+    pieces = F.array_distinct(F.concat(*(F.regexp_extract_all("c_cmp", F.lit(p), F.lit(1)) for p in SHORT_PIECES)))
+    short = (texts.select("cid", F.explode(pieces).alias("t_cmp"))
+             .join(ts.side(spdx.where("t_n = 0")), "t_cmp").withColumn("shared", F.lit(0).cast("long")))
+    cand = cand.unionByName(short.select(*cand.columns))
     cand = cand.join(texts, "cid").where(F.instr(F.col("c_cmp"), F.col("t_cmp")) > 0)
     best = F.min_by(F.struct("template_id", "spdx_id", "name", "kind", "is_osi_approved",
                              "restrictions", "t_cmp"),
@@ -182,7 +187,7 @@ def _spdx_from(texts: DataFrame, shared: DataFrame, ts: "TemplateSet") -> DataFr
         "cid", "content", "template_id", "spdx_id", "name",
         F.coalesce(F.col("kind"), F.substring_index(F.col("spdx_id"), "-", 1)).alias("kind"),
         "is_osi_approved",
-        sorted_join(F.col("restrictions")).alias("restrictions"),
+        F.coalesce(F.array_join(F.array_sort("restrictions"), ","), F.lit("")).alias("restrictions"),
         collapse_ws(leftover).alias("additional_text"))
 
 

@@ -43,8 +43,7 @@ def link_label(url: Column) -> Column:
 def latest_clone(clone_log: DataFrame) -> DataFrame:
     """Latest clone attempt per source_url; ties keep the greatest exit_status
     (then the remaining columns, so the choice is deterministic)."""
-    best = F.max_by(F.struct("exit_status", "stderr", "unsafe_protocol", "fetched_at"),
-                    F.struct("fetched_at", "exit_status", "unsafe_protocol", "stderr"))
+    best = F.max(F.struct("fetched_at", "exit_status", "unsafe_protocol", "stderr"))
     return clone_log.groupBy("source_url").agg(best.alias("_c")).select("source_url", "_c.*")
 
 

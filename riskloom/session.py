@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +49,8 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder every executor can reach; it is read from the
-    session. When it is unset, ``fallback`` is used; without a fallback a
-    fresh temporary folder is taken, but only in local mode, where driver
-    and executors share one machine. On a cluster an unset folder is an
-    error rather than a machine-local path.
+    session. When it is unset, ``fallback`` is used, or else a folder beside
+    the tables of the session's warehouse, which all executors reach too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -64,12 +60,7 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if not fallback:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        fallback = tempfile.mkdtemp(prefix="riskloom-checkpoints-")
-    os.makedirs(fallback, exist_ok=True)
-    sc.setCheckpointDir(fallback)
+    sc.setCheckpointDir(fallback or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return sc.getCheckpointDir()
 
 

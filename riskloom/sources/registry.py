@@ -31,10 +31,13 @@ DOCUMENT_SCHEMA = (
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as one JSON object."""
-    probe = F.from_json(body, "_corrupt_record string")
-    return (body.isNotNull() & probe.isNotNull()
-            & probe.getField("_corrupt_record").isNull())
+    """True when the text is one JSON object and nothing else.
+
+    As the only element of an array the object must end where the text does.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<_: string>>",
+                         {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(listed) == 1) & listed[0].isNotNull() & F.ltrim(body).rlike(r"^\s*\{"), F.lit(False))
 
 
 def reject_reason(ecosystem: Column, name: Column, status: Column, body: Column,
@@ -67,10 +70,9 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     One partial-then-final aggregation: each map task keeps only its best
     row per key before the shuffle, so a key fetched many times is cheap.
     """
-    payload = [c for c in rows.columns if c not in keys]
-    rest = [c for c in payload if c not in ("fetched_at", "body")]
-    best = F.max_by(F.struct(*payload), F.struct("fetched_at", "body", *rest))
-    return rows.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*")
+    rest = [c for c in rows.columns if c not in (*keys, "fetched_at", "body")]
+    best = F.max(F.struct("fetched_at", "body", *rest))
+    return rows.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*").select(*rows.columns)
 
 
 def latest_usable_fetches(raw: DataFrame) -> DataFrame:

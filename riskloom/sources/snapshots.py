@@ -83,9 +83,13 @@ def replace_store(df: DataFrame, store: str) -> str:
         out.write(bytearray(version.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(pointer):
-        fs.delete(pointer, False)
-    fs.rename(tmp, pointer)
+    # One rename replaces the old pointer, so there is a current version at any time.
+    options = spark._jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(options, 1)
+    overwrite[0] = options.OVERWRITE
+    context = spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(pointer), overwrite)
     return target
 
 

@@ -74,23 +74,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows cost CPU per byte (JSON bodies, file texts). A scan of
-# few large row groups yields fewer splits than there are cores; such a
-# scan is spread round-robin before parsing. Scans of a large table have
-# more splits than cores and are left as they are.
-PARSE_HEAVY = {"registry_raw", "advisories_raw", "repo_files"}
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """``df`` spread over every core when its scan has fewer splits."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed Parquet table under ``root`` with its fixed schema."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-    return spread_scan(df) if name in PARSE_HEAVY else df
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def table_pattern(root: str, name: str) -> str:
+    """The table's own path as a pattern that only it fits; file streams then
+    read it both as a single file and as a folder of part files."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
 class Inputs:

@@ -17,7 +17,7 @@ from ..operators import freshness as FR
 from ..plans.common import DEFAULT_AS_OF
 from ..policy import DEFAULT_POLICY, Policy
 from ..sources import snapshots as S
-from ..sources.tables import SCHEMAS, Inputs
+from ..sources.tables import SCHEMAS, Inputs, table_pattern
 
 RECENT_SCHEMA = T.StructType([
     T.StructField("ecosystem", T.StringType()),
@@ -112,8 +112,8 @@ def run_recent_packages_stream(spark: SparkSession, folder: str, work: str,
 
 def recent_packages_stream(spark: SparkSession, root: str) -> DataFrame:
     """The live recent-packages view after streaming the landed lookup log."""
-    return run_recent_packages_stream(spark, root, S.scratch_folder(spark, "recent-packages"),
-                                      "lookups.parquet")
+    return run_recent_packages_stream(spark, table_pattern(root, "lookups"),
+                                      S.scratch_folder(spark, "recent-packages"), "*.parquet")
 
 
 # ---------------------------------------------------------------- registry
@@ -142,10 +142,9 @@ def run_registry_upsert_stream(spark: SparkSession, folder: str, work: str,
     log = f"{work}/store"
     stream = file_stream(spark, folder, "registry_raw", file_glob, max_files_per_trigger)
     storable = stream.where(F.col("http_status").isin(FR.STORABLE_STATUS))
-    best = F.max_by(F.struct("http_status", "fetched_at", "body"),
-                    F.struct("fetched_at", "body", "http_status"))
-    latest = (storable.groupBy("ecosystem", "name").agg(best.alias("_row"))
-              .select("ecosystem", "name", "_row.*"))
+    latest = (storable.groupBy("ecosystem", "name")
+              .agg(F.max(F.struct("fetched_at", "body", "http_status")).alias("_row"))
+              .select("ecosystem", "name", "_row.http_status", "_row.fetched_at", "_row.body"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         append_changes(batch, log, batch_id)
@@ -158,8 +157,8 @@ def run_registry_upsert_stream(spark: SparkSession, folder: str, work: str,
 
 def registry_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
     """The package store after streaming every landed registry fetch."""
-    return run_registry_upsert_stream(spark, root, S.scratch_folder(spark, "registry-upsert"),
-                                      "registry_raw.parquet")
+    return run_registry_upsert_stream(spark, table_pattern(root, "registry_raw"),
+                                      S.scratch_folder(spark, "registry-upsert"), "*.parquet")
 
 
 # ---------------------------------------------------------------- requests
@@ -193,15 +192,14 @@ def run_score_request_stream(spark: SparkSession, folder: str, tables_root: str,
         scored.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     _run(stream.writeStream.foreachBatch(score), f"{work}/checkpoint")
-    try:
+    if _has_batches(spark, out):
         return spark.read.parquet(out).drop("batch_id")
-    except Exception:
-        return score_requests(spark.createDataFrame([], SCHEMAS["requests"]), inp, as_of, policy,
-                              packages, security, repos)
+    return score_requests(spark.createDataFrame([], SCHEMAS["requests"]), inp, as_of, policy,
+                          packages, security, repos)
 
 
 def score_request_stream(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Scores of every landed request, produced by the streaming job."""
-    return run_score_request_stream(spark, root, root, S.scratch_folder(spark, "score-requests"),
-                                    as_of, policy, "requests.parquet")
+    return run_score_request_stream(spark, table_pattern(root, "requests"), root,
+                                    S.scratch_folder(spark, "score-requests"), as_of, policy, "*.parquet")

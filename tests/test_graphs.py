@@ -77,3 +77,11 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(pairs, "a string, b string")
     got = {r.node: r.component for r in G.connected_components(df).collect()}
     assert got == want
+
+
+def test_long_chain_is_one_component(spark):
+    chain = [(f"n{i:04d}", f"n{i + 1:04d}") for i in range(300)]
+    random.Random(3).shuffle(chain)
+    df = spark.createDataFrame([*chain, ("solo", "solo"), (None, "x")], "a string, b string")
+    got = {r.node: r.component for r in G.connected_components(df).collect()}
+    assert got == {**{f"n{i:04d}": "n0000" for i in range(301)}, "solo": "solo"}

@@ -8,9 +8,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.functions.times import parse_utc
 from riskloom.functions.urls import canonical_source_url
 from riskloom.operators import packages as P
-from riskloom.sources.registry import package_documents, registry_rejects
+from riskloom.sources.registry import is_json_object, package_documents, registry_rejects
 from riskloom.sources.tables import SCHEMAS
 
 LINKS = [
@@ -41,6 +42,11 @@ REQUIREMENTS = [
     ("beta>=1,<3,!=2", ("beta", ">=1,<3,!=2", "", None, None)),
     ('gamma>=4; python_version < "3.9"', ("gamma", ">=4", "", 'python_version < "3.9"', None)),
     ('delta[fast]; extra == "dev"', ("delta", "", "fast", 'extra == "dev"', "dev")),
+    (" eps [ a , b,] (>=1.0, <2) ;os_name=='nt' and extra=='x y'; z",
+     ("eps", ">=1.0,<2)", "a,b", "os_name=='nt' and extra=='x y'; z", "x y")),
+    ("zeta @ https://example.com/zeta>=1.zip", ("zeta", "", "", None, None)),
+    ("eta[open>=1", ("eta", ">=1", "", None, None)),
+    ("_theta;", ("_theta", "", "", "", None)),
 ]
 
 
@@ -60,6 +66,20 @@ def test_invalid_requirement_is_not_valid(spark):
     assert df.select(P.parse_requirement(F.col("line"))["valid"]).first()[0] is False
 
 
+def test_only_whole_objects_are_documents(spark):
+    bodies = {'{"a": 1}': True, ' {"a": {"b": [1]}}\n': True, "{}": True, "{'a': 1}": False, '{"a": 1} more': False,
+              '{"a": 1} {"b": 2}': False, '{"a": 1}, {"b": 2}': False, "[1]": False, "[{}]": False, "3": False, "": False,
+              None: False, '{"a": ': False}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in df.select(is_json_object(F.col("body"))).collect()] == list(bodies.values())
+
+
+def test_times_need_a_date(spark):
+    df = spark.createDataFrame([("12:30",), ("T12:30:00",), ("2026-02-03",), (" 2026-02-03T04:05:06Z ",), ("",), (None,)], "t string")
+    assert [r[0] for r in df.select(parse_utc(F.col("t"))).collect()] == [
+        None, None, datetime(2026, 2, 3), datetime(2026, 2, 3, 4, 5, 6), None, None]
+
+
 def test_latest_usable_fetch_wins_and_bad_rows_are_quarantined(spark):
     t0, t1 = datetime(2026, 12, 1), datetime(2026, 12, 2)
     doc = {"info": {"version": "1.0", "license": "MIT", "classifiers": [], "requires_dist": None,
