@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import MICROS_PER_DAY, as_of_literal, micros_between
 from ..policy import DEFAULT_POLICY, Policy
+from ..session import materialize
 
 COMMIT_KEY = ["source_url", "sha", "email", "authored_at"]
 
@@ -75,12 +76,24 @@ def repository_facts(commits: DataFrame, as_of, policy: Policy = DEFAULT_POLICY)
     """Activity and peak per repository present in commits, from one
     author-day aggregation: source_url, first_commit, latest_commit,
     recent_authors, peak (null without human commits)."""
-    days = author_days(commits, policy)
+    days = materialize(author_days(commits, policy), "author_days")
     activity = commit_activity(commits, as_of, policy, days)
     peak = peak_monthly_authors(commits, policy, days)
     return activity.join(peak, "source_url", "left")
 
 
+def author_concentration(commits: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """source_url, n_commits, n_authors, top_commits, top_share: how much of
+    each repository's recent human work its most active author did."""
+    recent = days_newer(F.col("authored_at"), as_of, policy.recent_days) & ~is_bot(F.col("email"), policy)
+    by_author = (read_commit_rows(commits).groupBy("source_url", "email")
+                 .agg(F.count_if(recent).alias("n")))
+    return (by_author.groupBy("source_url")
+            .agg(F.sum("n").alias("n_commits"), F.count_if(F.col("n") > 0).alias("n_authors"),
+                 F.max("n").alias("top_commits"))
+            .withColumn("top_share", F.when(F.col("n_commits") > 0, F.col("top_commits") / F.col("n_commits"))))
+
+
 def cloned_repositories(clone_log: DataFrame) -> DataFrame:
     """source_url of repositories whose latest clone attempt succeeded safely."""
     from .triage import latest_clone

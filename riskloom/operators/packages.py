@@ -312,6 +312,33 @@ def all_packages(docs: DataFrame) -> DataFrame:
     return package_table(docs).select(*ALL_PACKAGES_COLUMNS)
 
 
+def release_history(docs: DataFrame) -> DataFrame:
+    """ecosystem, name, version, released_at, is_current: one row per package
+    and published version. Of a version listed twice the last entry counts."""
+    d = F.col("doc")
+
+    def releases(versions: Column, released) -> Column:
+        return F.transform(versions, lambda v: F.struct(v.alias("version"), released(v).alias("released_at")))
+
+    uploads = F.map_entries(d["releases"])
+    pypi = F.transform(uploads, lambda e: F.struct(e["key"].alias("version"), F.array_min(
+        F.transform(e["value"], lambda file: parse_utc(file["upload_time"]))).alias("released_at")))
+    times = F.map_entries(d["time"])
+    npm = releases(F.map_keys(d["versions"]), lambda v: parse_utc(
+        F.try_element_at(F.filter(times, lambda e: e["key"] == v), F.lit(-1))["value"]))
+    built = F.array_distinct(F.array_compact(F.transform(d["files"], lambda file: file["version"])))
+    conda = releases(built, lambda v: F.when(v == d["latest_version"], parse_utc(d["modified_at"])))
+    eco = F.col("ecosystem")
+    current = F.when(eco == "pypi", d["info"]["version"]).when(eco == "npm", d["dist-tags"]["latest"]).otherwise(d["latest_version"])
+    listed = docs.where("status = 'ok'").select(
+        "ecosystem", "name", current.alias("current"),
+        F.posexplode(F.when(eco == "pypi", pypi).when(eco == "npm", npm).otherwise(conda)).alias("at", "release"))
+    return (listed.groupBy("ecosystem", "name", "current", F.col("release.version").alias("version"))
+            .agg(F.max_by("release.released_at", "at").alias("released_at"))
+            .select("ecosystem", "name", "version", "released_at",
+                    F.coalesce(F.col("version") == F.col("current"), F.lit(False)).alias("is_current")))
+
+
 def source_worklist(packages: DataFrame) -> DataFrame:
     """source_url, n_packages, ecosystems: each repository named by an ok
     package, so it is analysed once."""

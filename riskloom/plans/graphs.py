@@ -10,7 +10,7 @@ from ..operators import packages as P
 from ..operators import rules
 from ..policy import DEFAULT_POLICY, Policy
 from ..session import materialize
-from .common import DEFAULT_AS_OF, documents, inputs
+from .common import DEFAULT_AS_OF, inputs, stored_documents
 from .repositories import repository_facts
 from .scoring import advisory_tables
 
@@ -18,7 +18,7 @@ STALE_NOTES = ["LAST_COMMIT_OVER_A_YEAR", "LAST_COMMIT_OVER_5_YEARS", "NO_COMMIT
 
 
 def _graph(spark: SparkSession, root: str):
-    docs = documents(spark, root)
+    docs = stored_documents(spark, root)
     packages = materialize(P.all_packages(docs), "packages")
     graph = G.dependency_graph(packages, P.dependency_edges(docs), P.conda_dependencies(docs))
     ok = packages.where(F.col("status") == "ok").select("ecosystem", "name", "source_url")

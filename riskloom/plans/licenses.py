@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from ..operators import activity as A
 from ..operators import licenses as L
 from ..operators import manifests as M
+from ..operators import packages as P
 from ..policy import DEFAULT_POLICY, Policy
-from .common import inputs
+from ..session import materialize
+from .common import documents, inputs
+from .registry import declared_family
 
 
 def repo_file_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -66,3 +69,21 @@ def manifest_names(spark: SparkSession, root: str) -> DataFrame:
 def package_destinations(spark: SparkSession, root: str) -> DataFrame:
     files = inputs(spark, root).repo_files
     return M.package_destinations(M.manifest_names(files), files)
+
+
+def license_kind_inventory(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """source_url, kind, n_files, n_packages, agrees: license families that a
+    cloned repository's files hold against those its packages declare."""
+    inp = inputs(spark, root)
+    repos = materialize(A.cloned_repositories(inp.clone_log), "cloned_repositories")
+    files = inp.repo_files.join(repos, "source_url", "left_semi")
+    found = (L.identify_licenses(files, inp.license_templates, policy)
+             .groupBy("source_url", "kind").agg(F.count(F.lit(1)).alias("n_files")))
+    packages = (P.package_table(documents(spark, root)).where("status = 'ok'")
+                .join(repos, "source_url", "left_semi"))
+    declared = (packages.groupBy("source_url", declared_family().alias("kind"))
+                .agg(F.count(F.lit(1)).alias("n_packages")))
+    both = found.join(declared, ["source_url", "kind"], "full")
+    agrees = F.col("n_files").isNotNull() & F.col("n_packages").isNotNull() & ~F.col("kind").isin("Unknown", "(none)")
+    return both.select("source_url", "kind", F.coalesce("n_files", F.lit(0)).alias("n_files"),
+                       F.coalesce("n_packages", F.lit(0)).alias("n_packages"), agrees.alias("agrees"))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import packages as P
 from ..sources import registry as R
-from .common import documents, inputs
+from .common import documents, inputs, stored_documents
 
 
 def registry_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -58,20 +58,29 @@ def source_worklist(spark: SparkSession, root: str) -> DataFrame:
     return P.source_worklist(P.all_packages(documents(spark, root)))
 
 
+def declared_family() -> Column:
+    """License family that a package row declares, '(none)' without one."""
+    family = F.when(F.col("ecosystem") != "conda", F.col("license_kind"))
+    return F.when(family.isNull() | (family == ""), "(none)").otherwise(family)
+
+
 def declared_license_distribution(spark: SparkSession, root: str) -> DataFrame:
     """ecosystem, family, n_packages: how declared license families spread,
     '(none)' for packages without one."""
     t = P.package_table(documents(spark, root)).where(F.col("status") == "ok")
-    family = F.when(F.col("ecosystem") == "conda", F.lit(None)).otherwise(F.col("license_kind"))
-    family = F.when(family.isNull() | (family == ""), "(none)").otherwise(family)
-    return t.groupBy("ecosystem", family.alias("family")).agg(F.count(F.lit(1)).alias("n_packages"))
+    return t.groupBy("ecosystem", declared_family().alias("family")).agg(F.count(F.lit(1)).alias("n_packages"))
+
+
+def release_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every published version of every package, with its release time."""
+    return P.release_history(documents(spark, root))
 
 
 def dependency_fanin(spark: SparkSession, root: str) -> DataFrame:
     """ecosystem, dep_key, n_dependents, n_edges, resolved: how many packages
     declare each dependency name."""
     from ..operators.provenance import name_key
-    docs = documents(spark, root)
+    docs = stored_documents(spark, root)
     edges = P.dependency_edges(docs).select("ecosystem", "package", "dep_name").unionByName(
         P.conda_dependencies(docs).select(F.lit("conda").alias("ecosystem"), "package", "dep_name"))
     keyed = edges.select("ecosystem", "package", name_key(F.col("ecosystem"), F.col("dep_name")).alias("dep_key"))

@@ -40,47 +40,35 @@ def score_ecosystem_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
 def build_source_profiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                           policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One profile per repository named by a package: triage, commit facts,
-    license kinds found and declared package names (counts and the first
-    ranked entries are kept whole in the long tables; here, aggregates)."""
+    every identified license and the package names its manifests declare."""
     inp = inputs(spark, root)
     from ..operators import packages as P
     from ..sources.registry import package_documents
     links = P.source_worklist(P.all_packages(package_documents(inp.registry_raw)))
     repos = SC.repository_tables(links, inp, as_of, policy)
-    lic = repos.identified.groupBy("source_url").agg(
-        F.count(F.lit(1)).alias("n_license_files"),
-        F.array_join(F.array_sort(F.collect_set("kind")), ",").alias("license_kinds"),
-        F.min_by("license", "rank").alias("first_license"))
-    dest = repos.destinations.groupBy("source_url").agg(
-        F.count(F.lit(1)).alias("n_destinations"),
-        F.min_by("destination", "rank").alias("first_destination"))
-    return (repos.notes.join(lic, "source_url", "left").join(dest, "source_url", "left")
+    return (repos.notes.join(SC.source_details(repos), "source_url", "left")
             .select("source_url", "triage", "has_commits", "first_commit", "latest_commit",
-                    "recent_authors", "peak",
-                    F.coalesce("n_license_files", F.lit(0)).alias("n_license_files"),
-                    "license_kinds", "first_license",
-                    F.coalesce("n_destinations", F.lit(0)).alias("n_destinations"),
-                    "first_destination",
+                    "recent_authors", "peak", F.coalesce("licenses", F.array()).alias("licenses"),
+                    F.coalesce("package_names", F.array()).alias("package_names"),
                     F.array_join("repo_codes", ",").alias("repository_notes")))
 
 
 def project_reports(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One record per repository: how many packages it publishes per
-    ecosystem and the worst verdict per dimension among them, with the
-    package holding it. Aggregates only, so a repository publishing a
-    large share of all packages is still one combinable group."""
+    """One record per repository: the packages that name it and the worst
+    verdict per dimension among them, with the package holding it. The list
+    holds names only, so it stays small even for a shared monorepository."""
     v = _verdict_rows(SC.scoring_run(spark, root, as_of, policy)).where(F.col("source_url").isNotNull())
     rank = {n: F.array_position(F.array(*[F.lit(c) for c in CATEGORIES]), F.col(n)) - 1
             for n, _, _ in DIMENSIONS}
     aggs = [F.count(F.lit(1)).alias("n_packages"),
-            F.array_join(F.array_sort(F.collect_set("ecosystem")), ",").alias("ecosystems")]
+            F.sort_array(F.collect_list(F.struct("ecosystem", "name"))).alias("packages")]
     for n, _, _ in DIMENSIONS:
         aggs.append(F.max(rank[n]).alias(f"_{n}"))
         aggs.append(F.max_by(F.concat_ws("/", "ecosystem", "name"),
                              F.struct(rank[n], F.col("name"))).alias(f"worst_{n}_package"))
     g = v.groupBy("source_url").agg(*aggs)
-    return g.select("source_url", "n_packages", "ecosystems",
+    return g.select("source_url", "n_packages", "packages",
                     *[category_name(F.col(f"_{n}")).alias(f"worst_{n}") for n, _, _ in DIMENSIONS],
                     *[f"worst_{n}_package" for n, _, _ in DIMENSIONS])
 

@@ -66,7 +66,11 @@ def advisory_table(raw: DataFrame, as_of, policy: Policy = DEFAULT_POLICY,
                    v4_scores: DataFrame | None = None) -> DataFrame:
     """One row per package and surviving advisory: ids, dates, days to fix,
     vector and severity."""
-    t = advisory_tables(raw, as_of, policy, v4_scores)
+    return surviving_advisories(advisory_tables(raw, as_of, policy, v4_scores))
+
+
+def surviving_advisories(t: AdvisoryTables) -> DataFrame:
+    """Advisories left after de-duplication, with dates, rating and days to fix."""
     key = OA.KEY
     return (t.kept.join(t.accepted, key, "left").join(t.rated, key, "left")
             .select(*key, "advisory_id", "aliases", "published", "published_on", "fixed_on",
@@ -214,25 +218,55 @@ def _category(notes: Column, value: str, name: str) -> Column:
                     F.split(nonempty(F.col(f"{name}_notes")), ",").alias("notes"))
 
 
-def score_report(run: ScoringRun) -> DataFrame:
+def source_details(repos: RepositoryTables) -> DataFrame:
+    """source_url, licenses, package_names: what each repository's files declare.
+
+    License files per repository are capped by the policy and names by its
+    manifests, so both lists stay small enough for one row.
+    """
+    found = repos.identified.groupBy("source_url").agg(F.sort_array(F.collect_list(F.struct(
+        "rank", *[c for c in repos.identified.columns if c not in ("source_url", "rank", "content")]))).alias("licenses"))
+    names = (repos.destinations.groupBy("source_url", "destination").agg(F.min("rank").alias("rank"))
+             .groupBy("source_url").agg(F.sort_array(F.collect_list(F.struct("rank", "destination"))).alias("_names"))
+             .select("source_url", F.col("_names.destination").alias("package_names")))
+    return found.join(names, "source_url", "full")
+
+
+def package_dependencies(raw: DataFrame) -> DataFrame:
+    """ecosystem, name, dependencies: each package's own dependency list, in document order."""
+    docs = package_documents(raw)
+    listed = P.dependency_edges(docs).select(
+        "ecosystem", F.col("package").alias("name"), "position", "dep_name", "specifiers", "extras", "environment_marker")
+    conda = P.conda_dependencies(docs).select(
+        F.lit("conda").alias("ecosystem"), F.col("package").alias("name"), "position", "dep_name",
+        F.coalesce("specifier", F.lit("")).alias("specifiers"))
+    return (listed.unionByName(conda, allowMissingColumns=True).groupBy("ecosystem", "name")
+            .agg(F.sort_array(F.collect_list(F.struct(
+                "position", "dep_name", "specifiers", "extras", "environment_marker"))).alias("dependencies")))
+
+
+def score_report(run: ScoringRun, dependencies: DataFrame) -> DataFrame:
     """The full nested report per package: package, source, advisories and score."""
     v = run.notes.select("ecosystem", "name", "status", "source_url", "triage", "note_codes",
                          *verdict_columns(F.col("note_codes")))
-    pk = run.packages.select(
+    pk = run.packages.join(dependencies, ["ecosystem", "name"], "left").select(
         "ecosystem", "name",
         F.struct("version", "release_date", "source_url", F.col("license_text").alias("license"),
                  F.col("license_kind").alias("license_kind"), "n_dependencies",
-                 "fetched_at").alias("package"))
-    lic = run.repos.identified.groupBy("source_url").agg(F.sort_array(F.collect_list(
-        F.struct("rank", "path", "license", "kind", "spdx_id", "similarity", "modified"))).alias("licenses"))
-    src = run.repos.notes.join(lic, "source_url", "left").select(
+                 F.coalesce("dependencies", F.array()).alias("dependencies"), "fetched_at").alias("package"))
+    src = run.repos.notes.join(source_details(run.repos), "source_url", "left").select(
         "source_url",
-        F.struct("source_url", "triage", "first_commit", "latest_commit", "recent_authors",
-                 "peak", F.coalesce("licenses", F.array()).alias("licenses")).alias("source"))
+        F.struct("source_url", "triage", "first_commit", "latest_commit", "recent_authors", "peak",
+                 F.coalesce("licenses", F.array()).alias("licenses"),
+                 F.coalesce("package_names", F.array()).alias("package_names")).alias("source"))
+    details = surviving_advisories(run.advisories)
+    listed = details.groupBy("ecosystem", "package").agg(F.sort_array(F.collect_list(F.struct(
+        "position", *[c for c in details.columns if c not in OA.KEY]))).alias("advisories"))
     vul = (run.advisories.stats.join(run.advisories.failures, ["ecosystem", "package"], "full")
+           .join(listed, ["ecosystem", "package"], "full")
            .select("ecosystem", F.col("package").alias("name"),
-                   F.struct(F.col("reason").alias("check_error"), "median_days_to_fix",
-                            "n_recent", "n_recent_severe").alias("vulnerabilities")))
+                   F.struct(F.col("reason").alias("check_error"), "median_days_to_fix", "n_recent", "n_recent_severe",
+                            F.coalesce("advisories", F.array()).alias("advisories")).alias("vulnerabilities")))
     score = F.struct(
         *[_category(F.col("note_codes"), n, n).alias(n)
           for n in ["maturity", "health_risk", "legal", "security"]],
@@ -248,7 +282,8 @@ def score_packages(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                    policy: Policy = DEFAULT_POLICY, overrides: DataFrame | None = None) -> DataFrame:
     """The flagship report: one nested row per package, with an optional
     (ecosystem, name, source_url) override table."""
-    return score_report(scoring_run(spark, root, as_of, policy, overrides))
+    return score_report(scoring_run(spark, root, as_of, policy, overrides),
+                        package_dependencies(Inputs(spark, root).registry_raw))
 
 
 def score_requests(requests: DataFrame, inp: Inputs, as_of=DEFAULT_AS_OF,
