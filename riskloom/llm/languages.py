@@ -42,8 +42,9 @@ LEAST_SCRIPT_SHARE = 0.02
 SWITCH_PENALTY = 12.0
 IMPOSSIBLE = -100.0
 BLOCK = 256
-# A document has a main language when that labels at least this share of its letters.
-MAIN_SHARE = 0.5
+# A document has a main language when that labels at least this share of its
+# letters; texts in two languages still have one.
+MAIN_SHARE = 0.34
 
 
 @dataclass(frozen=True)
