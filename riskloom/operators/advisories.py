@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cvss import severity_band, with_base_score
-from ..functions.times import as_of_literal, parse_iso_datetime, whole_days_between
+from ..functions.times import floor_days_between, as_of_literal, parse_iso_datetime, whole_days_between
 from ..policy import DEFAULT_POLICY, Policy
 from .sizing import broadcast_if_small
 
@@ -105,3 +105,17 @@ def fix_time_quantiles(kept: DataFrame, accepted: DataFrame) -> DataFrame:
     return (values.groupBy("ecosystem").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("ecosystem", "n", *[F.col("q")[i].cast("long").alias(name)
                                         for i, name in enumerate(["p50", "p90", "p99"])]))
+
+
+def next_releases(dated: DataFrame, history: DataFrame) -> DataFrame:
+    """ecosystem, package, position, advisory_id, published_on, next_version,
+    released_at, days_to_release: the earliest release after each advisory,
+    null where none followed; ties take the least version."""
+    releases = history.where(F.col("released_at").isNotNull()).select(
+        "ecosystem", F.col("name").alias("package"), "version", "released_at")
+    later = F.when(F.col("released_at") > F.col("published_on"), F.struct("released_at", "version"))
+    found = (dated.join(releases, ["ecosystem", "package"], "left")
+             .groupBy(*KEY, "advisory_id", "published_on").agg(F.min(later).alias("next")))
+    return found.select(*KEY, "advisory_id", "published_on", F.col("next.version").alias("next_version"),
+                        F.col("next.released_at").alias("released_at"),
+                        floor_days_between(F.col("next.released_at"), F.col("published_on")).alias("days_to_release"))

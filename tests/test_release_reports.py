@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
-from riskloom.operators import activity, packages
+from riskloom.operators import activity, advisories, packages
 from riskloom.plans import scoring
 from riskloom.sources.registry import package_documents
 from riskloom.sources.tables import SCHEMAS
@@ -52,3 +52,15 @@ def test_dependencies_of_the_report(spark):
     got = {r.name: [(d.position, d.dep_name, d.specifiers) for d in r.dependencies]
            for r in scoring.package_dependencies(raw).collect()}
     assert got == {"a": [(0, "b", ">=1"), (2, "c", "")], "n": [(0, "m", "^1")], "k/p": [(0, "k/q", ">=2"), (1, "k/r", "")]}
+
+
+def test_next_release_after_an_advisory(spark):
+    day = lambda n: datetime(2026, 3, n)
+    dated = spark.createDataFrame(
+        [("pypi", "a", 0, "X1", day(2)), ("pypi", "a", 1, "X2", day(9)), ("npm", "a", 0, "X3", day(1))],
+        "ecosystem string, package string, position int, advisory_id string, published_on timestamp")
+    history = spark.createDataFrame(
+        [("pypi", "a", "1", day(2)), ("pypi", "a", "3", day(5)), ("pypi", "a", "2", day(5)), ("pypi", "a", "4", None)],
+        "ecosystem string, name string, version string, released_at timestamp")
+    got = {r.advisory_id: tuple(r)[5:] for r in advisories.next_releases(dated, history).collect()}
+    assert got == {"X1": ("2", day(5), 3), "X2": (None, None, None), "X3": (None, None, None)}
