@@ -9,11 +9,11 @@ near the upper end of a band also signs for the next one.
 
 Sets with a common signature are candidates, and the exact similarity of
 candidates decides. Equal sets count as one throughout. In each group of a
-signature all members are compared with one that shares most signatures; the
-members this leaves apart are compared with each other, except where their
-distances to that first one rule similarity out, as Jaccard distance obeys the
-triangle inequality. No link is lost, and large groups of near copies do not
-turn into all their pairs.
+signature all members are compared with its hub, the one that shares most
+signatures. Where this leaves some apart, small groups are compared in full. In
+crowded ones only those pairs are that differ from the hub in common, rare
+elements, as linked sets must. No link is lost, and large groups of near copies
+do not turn into all their pairs.
 
 Defined cases: words are what white space separates, with A-Z in lower case. A
 text of fewer than four words has all its words as its one shingle. Null texts
@@ -29,7 +29,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -41,6 +41,8 @@ SHINGLE_WORDS = 4
 # Two sets link when 100 * shared >= PERCENT * united.
 PERCENT = 85
 BAND_WIDTH = 1.6
+# Signature groups with more sets than this are crowded.
+CROWD = 12
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -93,15 +95,16 @@ def size_bands(largest: int) -> np.ndarray:
     return np.array(edges)
 
 
-def part_signatures(elements: np.ndarray, band: int, upper: int) -> np.ndarray:
-    """Signatures of one set for the size band that ends before ``upper``.
+def part_signatures(elements: np.ndarray, band: int, upper: int) -> tuple[np.ndarray, int]:
+    """Signatures of one set for the size band that ends before ``upper``, and
+    how many of them it has in common with every set that it is linked with.
 
     Agreeing in empty parts says nothing. A set with so many of them that no
     other agreement is certain is dealt out again in another way, until it has
     fewer; of two linked sets the one that stops first has what it needs.
     """
     differ = most_apart(upper - 1)
-    parts = differ + 2 + differ // 16
+    parts = differ + 2 + differ // 4
     found = []
     for deal in count():
         dealt = scramble(elements, band << 16 | deal)
@@ -112,13 +115,18 @@ def part_signatures(elements: np.ndarray, band: int, upper: int) -> np.ndarray:
         used = np.flatnonzero(np.bincount(part, minlength=parts))
         content = scramble(low[used] | high[used] << np.uint64(32), band << 16 | deal)
         found.append(scramble(content + used.astype(np.uint64)))
-        if parts - len(used) < parts - differ:
-            break
-    return np.concatenate(found)
+        # Linked sets agree in all but ``differ`` parts; parts empty in one are empty in the other then.
+        certain = len(used) - differ
+        if certain > 0:
+            return np.concatenate(found), certain if deal == 0 else 1
 
 
 def sign_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_id, signatures; of equal sets in a task only the first is signed."""
+    """doc_id, n_shingles, set_id, least_shared, signatures.
+
+    Linked sets have at least ``least_shared`` signatures in common. Of equal
+    sets in a task only the first is signed.
+    """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         edges = size_bands(1 << 40)
@@ -130,18 +138,18 @@ def sign_sets(docs: DataFrame) -> DataFrame:
                 for doc_id, elements in zip(batch["doc_id"].values[part], shingle_sets(texts[part]), strict=True):
                     size = len(elements)
                     set_id = int(scramble(scramble(elements, 1).sum(keepdims=True), size)[0].view(np.int64)) if size else 0
-                    signatures = np.zeros(0, dtype=np.int64)
+                    signatures, least_shared = np.zeros(0, dtype=np.int64), 1
                     if size >= edges[1] and set_id not in seen:
                         seen.add(set_id)
                         band = int(np.searchsorted(edges, size, side="right")) - 1
                         bands = [band] + [band + 1] * bool(100 * size >= PERCENT * edges[band + 1])
-                        signatures = np.concatenate(
-                            [part_signatures(elements, b, int(edges[b + 1])) for b in bands]).view(np.int64)
-                    rows.append((doc_id, size, set_id, signatures))
-                yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "signatures"])
+                        found, certain = zip(*(part_signatures(elements, b, int(edges[b + 1])) for b in bands), strict=True)
+                        signatures, least_shared = np.concatenate(found).view(np.int64), min(certain)
+                    rows.append((doc_id, size, set_id, least_shared, signatures))
+                yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "least_shared", "signatures"])
 
     return docs.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, n_shingles long, set_id long, signatures array<long>")
+        sign, "doc_id long, n_shingles long, set_id long, least_shared int, signatures array<long>")
 
 
 def shared_signatures(signed: DataFrame) -> DataFrame:
@@ -168,7 +176,10 @@ def shared_signatures(signed: DataFrame) -> DataFrame:
 
 
 def compare_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """a, b, distance of every pair; ``sets`` has set_id, doc_id and n_shingles."""
+    """``pairs`` (a, b, crowded) with whether they are linked, and for crowded ones what differs.
+
+    ``sets`` has set_id, doc_id and n_shingles.
+    """
 
     def hash_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -181,54 +192,114 @@ def compare_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFram
     wanted = sets.join(named, "set_id", "left_semi").select("doc_id", "set_id")
     elements = materialize(
         docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id")
-        .mapInPandas(hash_texts, "set_id long, elements array<long>").dropDuplicates(["set_id"]), "compared-sets")
-    both = (pairs.join(elements.select(F.col("set_id").alias("b"), F.col("elements").alias("right")), "b")
-            .join(elements.select(F.col("set_id").alias("a"), F.col("elements").alias("left")), "a"))
-    shared = F.size(F.array_intersect("left", "right"))
+        .mapInPandas(hash_texts, "set_id long, elements array<long>"), "compared-sets")
+    left = (elements.select(F.col("set_id").alias("a"), F.col("elements").alias("left"))
+            .join(broadcast_if_small(pairs.select("a").distinct()), "a", "left_semi"))
+    both = (pairs.join(elements.select(F.col("set_id").alias("b"), F.col("elements").alias("right")), "b").join(left, "a")
+            .withColumn("shared", F.size(F.array_intersect("left", "right"))))
     united = F.size("left") + F.size("right") - F.col("shared")
-    return materialize(both.withColumn("shared", shared).select(
-        "a", "b", (1 - F.col("shared") / united).alias("distance"),
-        (100 * F.col("shared") >= PERCENT * united).alias("linked")), "compared-pairs")
+    differs = F.concat(F.array_except("left", "right"), F.array_except("right", "left"))
+    return materialize(both.select("a", "b", (100 * F.col("shared") >= PERCENT * united).alias("linked"),
+                                   F.when(F.col("crowded"), differs).alias("differs"))
+                       .dropDuplicates(["a", "b"]), "compared-pairs")
 
 
-def similar_sizes(left: str, right: str):
+def similar_sizes(left: str, right: str) -> Column:
     return 100 * F.least(left, right) >= PERCENT * F.greatest(left, right)
 
 
+def drop_unlikely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """``pairs`` without those that share fewer signatures than linked sets do; crowded ones stay."""
+    left, right = (signed.select(F.col("set_id").alias(end), F.col("signatures").alias(f"signatures_{end}"),
+                                 F.col("least_shared").alias(f"least_{end}")) for end in ("a", "b"))
+    shared = F.size(F.array_intersect("signatures_a", "signatures_b"))
+    return (pairs.join(left, "a").join(right, "b")
+            .where(F.col("crowded") | (shared >= F.greatest("least_a", "least_b"))).select(*pairs.columns))
+
+
+def pairs_in_small_groups(groups: DataFrame) -> DataFrame:
+    """a, b: pairs from different components in groups that are not crowded."""
+    small = groups.where(~F.col("crowded") & (F.col("n_members") > 2))
+    other = small.select("signature", F.col("set_id").alias("other"), F.col("component").alias("its_component"),
+                         F.col("n_shingles").alias("its_size"))
+    return (small.where("apart").join(other, "signature")
+            .where((F.col("component") != F.col("its_component")) & similar_sizes("n_shingles", "its_size"))
+            .select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")))
+
+
+def links_around_hubs(around: DataFrame) -> DataFrame:
+    """a, b: links between different components in crowded groups.
+
+    ``around`` has, for each hub and member, the elements in which the two
+    differ, its changes. Two members differ from each other in what only one of
+    them changes. At least one of the two is not linked with the hub, so it
+    changes more than linked sets may differ in, and this takes a least number
+    of changes in common. With the rarest changes first, the first common one
+    then stands near the start of both lists. Members that meet in a frequent
+    change have no rare one in common, so the frequent ones alone must do.
+    """
+    share = (100 - PERCENT) / (100 + PERCENT)
+    each = around.select("hub", "set_id", F.explode("differs").alias("element"))
+    counts = each.groupBy("hub", "element").agg(F.count(F.lit(1)).alias("n"))
+    ordered = (each.join(counts, ["hub", "element"]).groupBy("hub", "set_id")
+               .agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("changes")))
+    members = materialize(
+        around.drop("differs").join(ordered, ["hub", "set_id"]).withColumn("n_changes", F.size("changes"))
+        .withColumn("n_rare", F.size(F.filter("changes", lambda change: change.n <= CROWD))), "hub-members")
+    most = F.floor(share * (1 + 100 / PERCENT) * F.col("n_shingles") + 1e-9).cast("int") + 1
+    half = (F.col("n_changes") - F.floor((1 - share) / 2 * F.col("n_changes") - 1e-9)).cast("int")
+    columns = ["set_id", "component", "n_shingles", "n_changes", "n_rare"]
+    apart = members.where("apart").select("hub", *columns, F.explode(F.slice("changes", F.lit(1), most)).alias("change"))
+    others = members.select("hub", *(F.col(c).alias(f"other_{c}") for c in columns),
+                            F.explode(F.slice("changes", F.lit(1), half)).alias("change"))
+    pairs = apart.join(others, ["hub", "change"]).where(F.expr(f"""
+        component != other_component
+        and abs(n_changes - other_n_changes) <= {share} * (n_shingles + other_n_shingles)
+        and (change.n <= {CROWD}
+             or n_changes + 2 * other_n_rare - other_n_changes <= {share} * (n_shingles + other_n_shingles)
+             and other_n_changes + 2 * n_rare - n_changes <= {share} * (n_shingles + other_n_shingles))"""))
+    known = members.select("hub", "set_id", "n_shingles", F.col("changes.element").alias("changes"))
+    both = (pairs.select("hub", "set_id", "other_set_id").distinct().join(known, ["hub", "set_id"])
+            .join(known.select("hub", *(F.col(c).alias(f"other_{c}") for c in known.columns[1:])), ["hub", "other_set_id"]))
+    differ = (F.size("changes") + F.size("other_changes") - 2 * F.size(F.array_intersect("changes", "other_changes")))
+    sizes = F.col("n_shingles") + F.col("other_n_shingles")
+    return (both.where(100 * (sizes - differ) >= PERCENT * (sizes + differ))
+            .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")))
+
+
 def link_sets(docs: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
     """a, b: links between sets that connect all that are similar; ``members`` are the shared signatures."""
-    sizes = sets.select("set_id", "n_shingles")
-    weights = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("weight"))
-    weighted = members.join(weights, "set_id").join(sizes, "set_id")
+    # A set that shares too few signatures with all others together is linked with none.
+    signed = materialize(
+        members.groupBy("set_id").agg(F.collect_list("signature").alias("signatures"))
+        .join(sets.select("set_id", "least_shared"), "set_id").where(F.size("signatures") >= F.col("least_shared")),
+        "likely-sets")
+    weighted = signed.select("set_id", F.size("signatures").alias("weight"), F.explode("signatures").alias("signature"))
     hubs = weighted.groupBy("signature").agg(
-        F.max(F.struct("weight", "set_id", "n_shingles")).alias("hub"), F.count(F.lit(1)).alias("n_members"))
+        F.max(F.struct("weight", "set_id")).alias("hub"), F.count(F.lit(1)).alias("n_members"))
     groups = materialize(
         weighted.join(hubs, "signature").where(F.col("set_id") != F.col("hub.set_id"))
-        .select("signature", "n_members", "set_id", "n_shingles", F.col("hub.set_id").alias("hub"),
-                F.col("hub.n_shingles").alias("hub_size")), "signature-groups")
-    first = (groups.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct())
-    compared = compare_sets(docs, sets, materialize(first, "hub-pairs"))
+        .select("signature", "n_members", (F.col("n_members") > CROWD).alias("crowded"), "set_id",
+                F.col("hub.set_id").alias("hub")), "signature-groups")
+    first = groups.groupBy(F.col("hub").alias("a"), F.col("set_id").alias("b")).agg(F.max("crowded").alias("crowded"))
+    compared = compare_sets(docs, sets, materialize(drop_unlikely(first, signed), "hub-pairs"))
     links = compared.where("linked").select("a", "b")
 
     # What is left: groups in which some members are not connected with the hub.
     parts = connected_components(links)
-    placed = (groups.where("n_members > 2")
-              .join(compared.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), "distance"), ["hub", "set_id"])
-              .join(parts.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
-              .join(parts.select(F.col("node").alias("hub"), F.col("component").alias("hub_part")), "hub", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
-    apart = materialize(placed.select("signature", "set_id", "n_shingles", "distance", "component",
-                                      (F.col("component") != F.coalesce("hub_part", "hub")).alias("apart")), "apart")
-    left = apart.where("apart").select("signature", *(F.col(c).alias(f"{c}_a") for c in (
-        "set_id", "n_shingles", "distance", "component")))
-    reach = 1 - PERCENT / 100 + 1e-9
-    rest = (left.join(apart, "signature")
-            .where((F.col("component") != F.col("component_a")) & similar_sizes("n_shingles", "n_shingles_a")
-                   & (F.abs(F.col("distance") - F.col("distance_a")) <= reach))
-            .select(F.least("set_id", "set_id_a").alias("a"), F.greatest("set_id", "set_id_a").alias("b")).distinct())
-    rest = materialize(rest, "other-pairs")
-    if rest.isEmpty():
-        return links
+    placed = sets.select("set_id", "n_shingles").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "set_id")), "placed-sets")
+
+    def place(rows: DataFrame) -> DataFrame:
+        hub_parts = placed.select(F.col("set_id").alias("hub"), F.col("component").alias("hub_component"))
+        return (rows.join(placed, "set_id").join(hub_parts, "hub")
+                .withColumn("apart", F.col("component") != F.col("hub_component")).drop("hub_component"))
+
+    around = place(compared.where("differs is not null")
+                   .select(F.col("a").alias("hub"), F.col("b").alias("set_id"), "differs"))
+    links = links.unionByName(materialize(links_around_hubs(around), "crowded-links"))
+    rest = pairs_in_small_groups(place(groups)).distinct().withColumn("crowded", F.lit(False))
+    rest = materialize(drop_unlikely(rest, signed), "other-pairs")
     return links.unionByName(compare_sets(docs, sets, rest).where("linked").select("a", "b"))
 
 
@@ -239,7 +310,8 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     """
     signed = materialize(sign_sets(docs), "signed-sets")
     filled = signed.where("n_shingles > 0")
-    sets = materialize(filled.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
+    sets = materialize(filled.groupBy("set_id", "n_shingles").agg(
+        F.min("doc_id").alias("doc_id"), F.max("least_shared").alias("least_shared")), "distinct-sets")
     members = materialize(shared_signatures(signed), "shared-signatures")
     parts = connected_components(link_sets(docs, sets, members))
     named = sets.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(

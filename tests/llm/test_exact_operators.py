@@ -61,6 +61,13 @@ def test_near_copies_equal_all_pairs(spark):
             for _ in range(edits):
                 copy[rng.randrange(n)] = "other"
             texts.append(" ".join(copy[rng.randint(0, 2):]))
+    base = prose(rng, 160).split()
+    for k in range(70):  # a crowded group, in which many copies of a copy are not similar to the hub
+        copy = list(base)
+        for place in rng.sample(range(160), rng.randint(1, 7)):
+            copy[place] = rng.choice(["other", f"new{k}"])
+        base = copy if k in (20, 40) else base
+        texts.append(" ".join(copy))
     sets = word_sets(texts)
     part = list(range(len(texts)))
     for b, right in enumerate(sets):
