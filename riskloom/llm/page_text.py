@@ -3,10 +3,12 @@
 Every block of text belongs to the path of block elements that lead to it.
 Paths with much text and punctuation per block are content, paths with little
 are furniture. The ratios of a path are smoothed with those of its siblings
-and fused into one weight, and the element that gathers most of the weight is
-the article. Unless the page marks it as such, sections beside the text in it
-must reach a share of the best path's weight. Elements that never hold article text (menus, forms,
-scripts, reader comments and the like) are left out by tag or class.
+and fused into one weight. An ``<article>`` that gathers most of the weight at
+every level is the main text. On other pages the weights tell which containers
+hold the text. These stay whole, and short parts beside them (a heading, a
+list or a closing line in its own section) stay unless they are mostly links.
+Elements that never hold article text (menus, forms, scripts, reader comments
+and the like) are left out by tag or class on all pages.
 
 Defined cases: a null page counts as empty and has an empty text. Markup that
 is cut off or never closed is read as far as it goes. Repeated rows get equal
@@ -50,15 +52,20 @@ FURNITURE_NAMES = frozenset(
     "sidebar social sponsored subscribe toolbar widget".split())
 # Deeper elements share the path of the one at this depth.
 MOST_STEPS = 40
-# The article is the deepest element with this share of its parent's weight.
+# A marked article and all elements around it have this share of their parent's weight.
 MAIN_SHARE = 0.6
-# A section beside the text stays from this share of the best path's weight per block on.
-SECTION_SHARE = 0.1
+# A container holds text if blocks right in it have this share of the best path's weight.
+TEXT_SHARE = 0.1
 
 
 class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
+    linked: int  # characters inside links; titles that link to their own page have none
+
+
+def clean(pieces: list[str]) -> str:
+    return WHITE.sub(" ", unescape("".join(pieces))).strip(" ")
 
 
 def is_furniture(tag: str, attributes: str, opened: Counter[str]) -> bool:
@@ -81,18 +88,26 @@ def text_blocks(html: str) -> list[Block]:
     opened: Counter[str] = Counter()
     hidden = 0  # depth of the outermost furniture element, or 0
     pieces: list[str] = []
+    links: list[str] = []  # those of the pieces that are inside links
+    in_link = False
 
     def close_block() -> None:
-        text = WHITE.sub(" ", unescape("".join(pieces))).strip(" ")
+        text = clean(pieces)
         if text and not hidden:
-            blocks.append(Block(tuple(path[:MOST_STEPS]), text))
+            linked = len(clean(links)) if links and not opened["h1"] and not opened["h2"] else 0
+            blocks.append(Block(tuple(path[:MOST_STEPS]), text, linked))
         pieces.clear()
+        links.clear()
 
     at = 0
     for mark in MARKUP.finditer(html):
         pieces.append(html[at:mark.start()])
+        if in_link:
+            links.append(pieces[-1])
         at = mark.end()
         tag = (mark["tag"] or "").lower()
+        if tag == "a":
+            in_link = not mark["end"] and "href" in mark["attributes"].lower()
         if tag == "br":
             pieces.append(" ")
         if tag not in TEXT_BLOCKS and tag not in CONTAINERS and tag not in FURNITURE and tag != "hr":
@@ -117,6 +132,8 @@ def text_blocks(html: str) -> list[Block]:
             tags.append(tag)
             path.append(tag if tag in TEXT_BLOCKS else f"{tag}#{mark.start()}")
     pieces.append(html[at:])
+    if in_link:
+        links.append(pieces[-1])
     close_block()
     return blocks
 
@@ -124,7 +141,7 @@ def text_blocks(html: str) -> list[Block]:
 def path_weights(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     """Weight per block of every path: its smoothed text and punctuation ratios, fused."""
     sums = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
+    for path, text, _ in blocks:
         for key in (path, (*path[:-1], "*")):
             total = sums[key]
             total[0] += 1
@@ -138,12 +155,39 @@ def is_article(path: tuple[str, ...]) -> bool:
     return bool(path) and path[-1].startswith("article#")
 
 
+def content_blocks(blocks: list[Block], weights: dict[tuple[str, ...], float]) -> list[Block]:
+    """The blocks that are content on a page without a main ``<article>``.
+
+    A container with text right in it stays whole. What lies beside such
+    containers stays or goes by the largest element without text of that weight.
+    """
+    least = TEXT_SHARE * max(weights.values(), default=0)
+    homes = {path: path[:max((k for k, step in enumerate(path, 1) if "#" in step), default=0)] for path in weights}
+    whole = {homes[path] for path, weight in weights.items() if weight >= least}
+    around = {home[:depth] for home in whole for depth in range(len(home) + 1)}
+
+    def part_of(home: tuple[str, ...]) -> tuple[str, ...] | None:
+        """The element that decides about the blocks right in ``home``, or None if they stay."""
+        for depth in range(len(home) + 1):
+            if home[:depth] in whole or is_article(home[:depth]):
+                return None
+            if home[:depth] not in around:
+                return home[:depth]
+        return home
+
+    parts = {path: part_of(home) for path, home in homes.items()}
+    unlinked: Counter[tuple[str, ...] | None] = Counter()
+    for path, text, linked in blocks:
+        unlinked[parts[path]] += len(text) - 2 * linked
+    return [block for block in blocks if parts[block.path] is None or unlinked[parts[block.path]] >= 0]
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the article in page order, one per line."""
     blocks = text_blocks(html or "")
     weights = path_weights(blocks)
     gathered: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, _ in blocks:
+    for path, _, _ in blocks:
         for depth in range(len(path) + 1):
             gathered[path[:depth]] += weights[path]
     children = defaultdict(list)
@@ -156,11 +200,11 @@ def main_text(html: str | None) -> str:
         if gathered[best] < MAIN_SHARE * gathered[article]:
             break
         article = best
-    least = 0 if is_article(article) else SECTION_SHARE * max(weights.values(), default=0)
-    inside = len(article)
-    return "\n".join(
-        text for path, text in blocks
-        if path[:inside] == article and (weights[path] >= least or not any("#" in step for step in path[inside:])))
+    if is_article(article):
+        blocks = [block for block in blocks if block.path[:len(article)] == article]
+    else:
+        blocks = content_blocks(blocks, weights)
+    return "\n".join(block.text for block in blocks)
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:

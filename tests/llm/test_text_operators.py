@@ -109,6 +109,17 @@ def test_main_text(html, text):
     assert page_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_short_parts_of_an_article_stay(tag):
+    long = "A sentence of the recipe, with its marks; " * 8 + "done."
+    page = f"""<body><div><a href="/">Home</a> <a href="/new">New recipes</a></div><{tag}>
+<div><h1><a href="#">Bread</a></h1></div><div><p>{long}</p><p>{long}</p><ul><li><a href="/oven">Ovens</a></ul></div>
+<section><ul><li>Flour, 200 g<li>Salt</ul></section><table><tr><th>Step<th>Time<tr><td>Bake<td>1 h</table>
+<div>Enjoy!</div></{tag}><div><ul><li><a href="/a">Cakes</a><li><a href="/b">Pies</a></ul></div></body>"""
+    assert page_text.main_text(page).split("\n") == [
+        "Bread", long, long, "Ovens", "Flour, 200 g", "Salt", "Step", "Time", "Bake", "1 h", "Enjoy!"]
+
+
 def test_page_texts_keep_every_row(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", PAGE, "x"), (2, "u", PAGE, "x")],
                                   "page_id long, url string, html string, text string")
