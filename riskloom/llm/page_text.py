@@ -8,7 +8,10 @@ every level is the main text. On other pages the weights tell which containers
 hold the text. These stay whole, and short parts beside them (a heading, a
 list or a closing line in its own section) stay unless they are mostly links.
 Elements that never hold article text (menus, forms, scripts, reader comments
-and the like) are left out by tag or class on all pages.
+and the like) are left out by tag or class on all pages. A class or id does not
+hide the element around the article or, on pages that mark none, around most of
+the text. Reader comments are often longer than the article, so they are hidden
+unless nothing else is there.
 
 Defined cases: a null page counts as empty and has an empty text. Markup that
 is cut off or never closed is read as far as it goes. Repeated rows get equal
@@ -28,10 +31,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A comment, an element whose content is no markup, or a tag; a quote that
-# never ends does not swallow the page.
+# never ends does not swallow the page, and a self-closed svg has no content.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|title"
+    r"|svg(?!(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>))\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+(?:>|\Z))"
     r"|<[!?][^>]*+(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -50,6 +54,9 @@ FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing "
     "sidebar social sponsored subscribe toolbar widget".split())
+COMMENT_NAMES = frozenset("comment comments disqus".split())
+# Parts of names that tell how an element is laid out, not what it is.
+STATES = re.compile(r"(?<![a-z])(?:no|has|with|without)[-_]+[a-z]+|[a-z]+[-_]+(?:open|closed|enabled|disabled)(?![a-z])")
 # Deeper elements share the path of the one at this depth.
 MOST_STEPS = 40
 # A marked article and all elements around it have this share of their parent's weight.
@@ -68,13 +75,54 @@ def clean(pieces: list[str]) -> str:
     return WHITE.sub(" ", unescape("".join(pieces))).strip(" ")
 
 
-def is_furniture(tag: str, attributes: str, opened: Counter[str]) -> bool:
-    if tag in FURNITURE or tag == "header" and not opened["article"] and not opened["main"]:
-        return True
+class Named(NamedTuple):
+    """An element whose class, id or role has a furniture word."""
+    parent: int  # number of the one around it, or 0
+    comments: bool
+
+
+def is_furniture(tag: str, opened: Counter[str]) -> bool:
+    return tag in FURNITURE or tag == "header" and not opened["article"] and not opened["main"]
+
+
+def furniture_names(tag: str, attributes: str) -> frozenset[str]:
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
+        return frozenset()
     names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
-    return bool(FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", names)))
+    return FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", STATES.sub(" ", names)))
+
+
+def hidden_by_name(named: list[Named], articles: list[int], sizes: Counter[tuple[int, int]]) -> list[bool]:
+    """Whether each of the ``named`` elements is furniture; number 0 stands for the page.
+
+    ``articles`` has the named element around each article, and ``sizes`` the
+    characters outside links by named element and article.
+    """
+    held, lengths = [0] * len(named), [0] * len(articles)
+    for (name, article), size in sizes.items():
+        held[name] += size
+        lengths[article] += size
+    outside = held[0]
+    comments = [False] * len(named)
+    for i in range(1, len(named)):
+        comments[i] = named[i].comments or comments[named[i].parent]
+    for i in range(len(named) - 1, 0, -1):
+        held[named[i].parent] += held[i]
+    # Cards of other articles are short beside the text of the page.
+    marked = [k for k in range(1, len(articles)) if lengths[k] and (not articles[k] or lengths[k] >= outside)]
+    shown = {0}
+    if marked:
+        i = articles[max(marked, key=lambda k: (not comments[articles[k]], lengths[k]))]
+        while i:
+            shown.add(i)
+            i = named[i].parent
+    else:
+        shown.update(i for i in range(1, len(named))
+                     if 2 * held[i] > held[0] and (not comments[i] or held[i] == held[0]))
+    hidden = [False] * len(named)
+    for i in range(1, len(named)):
+        hidden[i] = hidden[named[i].parent] or i not in shown
+    return hidden
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -87,6 +135,11 @@ def text_blocks(html: str) -> list[Block]:
     path: list[str] = []
     opened: Counter[str] = Counter()
     hidden = 0  # depth of the outermost furniture element, or 0
+    named = [Named(0, False)]
+    inside = [(0, 0)]  # depth and number of the named elements around
+    articles = [0]  # the named element around each outermost article
+    places: list[tuple[int, int]] = []  # named element and article of each block
+    sizes: Counter[tuple[int, int]] = Counter()
     pieces: list[str] = []
     links: list[str] = []  # those of the pieces that are inside links
     in_link = False
@@ -96,6 +149,8 @@ def text_blocks(html: str) -> list[Block]:
         if text and not hidden:
             linked = len(clean(links)) if links and not opened["h1"] and not opened["h2"] else 0
             blocks.append(Block(tuple(path[:MOST_STEPS]), text, linked))
+            places.append((inside[-1][1], len(articles) - 1 if opened["article"] else 0))
+            sizes[places[-1]] += max(len(text) - linked, 0)
         pieces.clear()
         links.clear()
 
@@ -125,9 +180,16 @@ def text_blocks(html: str) -> list[Block]:
                 del tags[depth:], path[depth:]
             if len(path) < hidden:
                 hidden = 0
+            while len(path) < inside[-1][0]:
+                inside.pop()
         if not mark["end"]:
-            if not hidden and is_furniture(tag, mark["attributes"], opened):
+            if not hidden and is_furniture(tag, opened):
                 hidden = len(path) + 1
+            if not hidden and (names := furniture_names(tag, mark["attributes"])):
+                named.append(Named(inside[-1][1], not COMMENT_NAMES.isdisjoint(names)))
+                inside.append((len(path) + 1, len(named) - 1))
+            if tag == "article" and not opened[tag]:
+                articles.append(inside[-1][1])
             opened[tag] += 1
             tags.append(tag)
             path.append(tag if tag in TEXT_BLOCKS else f"{tag}#{mark.start()}")
@@ -135,7 +197,8 @@ def text_blocks(html: str) -> list[Block]:
     if in_link:
         links.append(pieces[-1])
     close_block()
-    return blocks
+    gone = hidden_by_name(named, articles, sizes)
+    return [block for block, (name, _) in zip(blocks, places, strict=True) if not gone[name]]
 
 
 def path_weights(blocks: list[Block]) -> dict[tuple[str, ...], float]:

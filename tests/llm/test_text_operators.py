@@ -120,6 +120,19 @@ def test_short_parts_of_an_article_stay(tag):
         "Bread", long, long, "Ovens", "Flour, 200 g", "Salt", "Step", "Time", "Bake", "1 h", "Enjoy!"]
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class='layout with-sidebar'><article><p>The text.</article><div class='sidebar'>Other.</div></div>", "The text."),
+    ("<div class='no-sidebar'><p>The text.</div>", "The text."),
+    ("<div id='widget'><article><p>The text.</article></div><p>Short.", "The text."),
+    ("<div class='social'><p>The text, the most of it.</p><div class='share'>Share.</div></div><p>Short.",
+     "The text, the most of it.\nShort."),
+    ("<p>The text.<div id='comments'><p>A comment that is longer than the text.</div>", "The text."),
+    ("<p>One.<svg viewBox='0 0 1 1'/><p>Two.<svg class=\"a>b\" /><p>Three.<svg><text>4</text></svg>", "One.\nTwo.\nThree."),
+])
+def test_names_and_drawings_do_not_hide_the_article(html, text):
+    assert page_text.main_text(html) == text
+
+
 def test_page_texts_keep_every_row(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", PAGE, "x"), (2, "u", PAGE, "x")],
                                   "page_id long, url string, html string, text string")
