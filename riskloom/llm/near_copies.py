@@ -1,6 +1,6 @@
 """Near duplicates: an exact Jaccard join on word shingles by PartEnum signatures.
 
-A document's set holds its distinct four-word shingles. Two sets with a given
+A document's set holds its distinct shingles, by default of four words. Two sets with a given
 similarity differ in a bounded number k of elements, so when hashing deals all
 shingles into more than k parts, the two agree in at least one part. A
 signature is the content of one part. Sets only compare with others of similar
@@ -16,7 +16,7 @@ elements, as linked sets must. No link is lost, and large groups of near copies
 do not turn into all their pairs.
 
 Defined cases: words are what white space separates, with A-Z in lower case. A
-text of fewer than four words has all its words as its one shingle. Null texts
+text of fewer words than a shingle has all its words as its one shingle. Null texts
 and texts without words have empty sets and link with nothing. Rows repeated
 under one doc_id are one document. Columns besides ``doc_id`` and ``text`` are
 ignored.
@@ -38,8 +38,10 @@ from ..session import materialize
 from .characters import join_codes, text_groups, word_bounds
 
 SHINGLE_WORDS = 4
-# Two sets link when 100 * shared >= PERCENT * united.
+# Two sets link when 100 * shared >= percent * united.
 PERCENT = 85
+# Linked sets are in the same size band or in neighbouring ones, so the sizes of
+# linked sets must not differ by more than this factor.
 BAND_WIDTH = 1.6
 # Signature groups with more sets than this are crowded.
 CROWD = 12
@@ -82,20 +84,20 @@ def shingle_sets(texts: list[str | None], words_each: int = SHINGLE_WORDS) -> li
     return sets
 
 
-def most_apart(size: int) -> int:
+def most_apart(size: int, percent: int) -> int:
     """The most elements in which two linked sets of at most ``size`` elements differ."""
-    return 2 * size * (100 - PERCENT) // (100 + PERCENT)
+    return 2 * size * (100 - percent) // (100 + percent)
 
 
-def size_bands(largest: int) -> np.ndarray:
+def size_bands(largest: int, percent: int) -> np.ndarray:
     """Lower ends of the size bands; the first band holds sets that link with equal ones only."""
-    edges = [1, 6]
+    edges = [1, -(-percent // (100 - percent))]
     while edges[-1] <= largest:
         edges.append(int(edges[-1] * BAND_WIDTH) + 1)
     return np.array(edges)
 
 
-def part_signatures(elements: np.ndarray, band: int, upper: int) -> tuple[np.ndarray, int]:
+def part_signatures(elements: np.ndarray, band: int, upper: int, percent: int) -> tuple[np.ndarray, int]:
     """Signatures of one set for the size band that ends before ``upper``, and
     how many of them it has in common with every set that it is linked with.
 
@@ -103,7 +105,7 @@ def part_signatures(elements: np.ndarray, band: int, upper: int) -> tuple[np.nda
     other agreement is certain is dealt out again in another way, until it has
     fewer; of two linked sets the one that stops first has what it needs.
     """
-    differ = most_apart(upper - 1)
+    differ = most_apart(upper - 1, percent)
     parts = differ + 2 + differ // 4
     found = []
     for deal in count():
@@ -121,7 +123,7 @@ def part_signatures(elements: np.ndarray, band: int, upper: int) -> tuple[np.nda
             return np.concatenate(found), certain if deal == 0 else 1
 
 
-def sign_sets(docs: DataFrame) -> DataFrame:
+def sign_sets(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, set_id, least_shared, signatures.
 
     Linked sets have at least ``least_shared`` signatures in common. Of equal
@@ -129,21 +131,22 @@ def sign_sets(docs: DataFrame) -> DataFrame:
     """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        edges = size_bands(1 << 40)
+        edges = size_bands(1 << 40, percent)
         seen: set[int] = set()
         for batch in batches:
             texts = batch["text"].tolist()
             for part in text_groups(texts):
                 rows = []
-                for doc_id, elements in zip(batch["doc_id"].values[part], shingle_sets(texts[part]), strict=True):
+                sets = shingle_sets(texts[part], words_each)
+                for doc_id, elements in zip(batch["doc_id"].values[part], sets, strict=True):
                     size = len(elements)
                     set_id = int(scramble(scramble(elements, 1).sum(keepdims=True), size)[0].view(np.int64)) if size else 0
                     signatures, least_shared = np.zeros(0, dtype=np.int64), 1
                     if size >= edges[1] and set_id not in seen:
                         seen.add(set_id)
                         band = int(np.searchsorted(edges, size, side="right")) - 1
-                        bands = [band] + [band + 1] * bool(100 * size >= PERCENT * edges[band + 1])
-                        found, certain = zip(*(part_signatures(elements, b, int(edges[b + 1])) for b in bands), strict=True)
+                        bands = [band] + [band + 1] * bool(100 * size >= percent * edges[band + 1])
+                        found, certain = zip(*(part_signatures(elements, b, int(edges[b + 1]), percent) for b in bands), strict=True)
                         signatures, least_shared = np.concatenate(found).view(np.int64), min(certain)
                     rows.append((doc_id, size, set_id, least_shared, signatures))
                 yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "least_shared", "signatures"])
@@ -175,7 +178,7 @@ def shared_signatures(signed: DataFrame) -> DataFrame:
             .mapInPandas(keep_shared, "signature long, set_id long"))
 
 
-def compare_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+def compare_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """``pairs`` (a, b, crowded) with whether they are linked, and for crowded ones what differs.
 
     ``sets`` has set_id, doc_id and n_shingles.
@@ -186,7 +189,7 @@ def compare_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFram
             texts = batch["text"].tolist()
             for part in text_groups(texts):
                 yield pd.DataFrame({"set_id": batch["set_id"].values[part],
-                                    "elements": [s.view(np.int64) for s in shingle_sets(texts[part])]})
+                                    "elements": [s.view(np.int64) for s in shingle_sets(texts[part], words_each)]})
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = sets.join(named, "set_id", "left_semi").select("doc_id", "set_id")
@@ -199,13 +202,13 @@ def compare_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFram
             .withColumn("shared", F.size(F.array_intersect("left", "right"))))
     united = F.size("left") + F.size("right") - F.col("shared")
     differs = F.concat(F.array_except("left", "right"), F.array_except("right", "left"))
-    return materialize(both.select("a", "b", (100 * F.col("shared") >= PERCENT * united).alias("linked"),
+    return materialize(both.select("a", "b", (100 * F.col("shared") >= percent * united).alias("linked"),
                                    F.when(F.col("crowded"), differs).alias("differs"))
                        .dropDuplicates(["a", "b"]), "compared-pairs")
 
 
-def similar_sizes(left: str, right: str) -> Column:
-    return 100 * F.least(left, right) >= PERCENT * F.greatest(left, right)
+def similar_sizes(left: str, right: str, percent: int) -> Column:
+    return 100 * F.least(left, right) >= percent * F.greatest(left, right)
 
 
 def drop_unlikely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -217,17 +220,17 @@ def drop_unlikely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
             .where(F.col("crowded") | (shared >= F.greatest("least_a", "least_b"))).select(*pairs.columns))
 
 
-def pairs_in_small_groups(groups: DataFrame) -> DataFrame:
+def pairs_in_small_groups(groups: DataFrame, percent: int) -> DataFrame:
     """a, b: pairs from different components in groups that are not crowded."""
     small = groups.where(~F.col("crowded") & (F.col("n_members") > 2))
     other = small.select("signature", F.col("set_id").alias("other"), F.col("component").alias("its_component"),
                          F.col("n_shingles").alias("its_size"))
     return (small.where("apart").join(other, "signature")
-            .where((F.col("component") != F.col("its_component")) & similar_sizes("n_shingles", "its_size"))
+            .where((F.col("component") != F.col("its_component")) & similar_sizes("n_shingles", "its_size", percent))
             .select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")))
 
 
-def links_around_hubs(around: DataFrame) -> DataFrame:
+def links_around_hubs(around: DataFrame, percent: int) -> DataFrame:
     """a, b: links between different components in crowded groups.
 
     ``around`` has, for each hub and member, the elements in which the two
@@ -238,7 +241,7 @@ def links_around_hubs(around: DataFrame) -> DataFrame:
     then stands near the start of both lists. Members that meet in a frequent
     change have no rare one in common, so the frequent ones alone must do.
     """
-    share = (100 - PERCENT) / (100 + PERCENT)
+    share = (100 - percent) / (100 + percent)
     each = around.select("hub", "set_id", F.explode("differs").alias("element"))
     counts = each.groupBy("hub", "element").agg(F.count(F.lit(1)).alias("n"))
     ordered = (each.join(counts, ["hub", "element"]).groupBy("hub", "set_id")
@@ -246,7 +249,7 @@ def links_around_hubs(around: DataFrame) -> DataFrame:
     members = materialize(
         around.drop("differs").join(ordered, ["hub", "set_id"]).withColumn("n_changes", F.size("changes"))
         .withColumn("n_rare", F.size(F.filter("changes", lambda change: change.n <= CROWD))), "hub-members")
-    most = F.floor(share * (1 + 100 / PERCENT) * F.col("n_shingles") + 1e-9).cast("int") + 1
+    most = F.floor(share * (1 + 100 / percent) * F.col("n_shingles") + 1e-9).cast("int") + 1
     half = (F.col("n_changes") - F.floor((1 - share) / 2 * F.col("n_changes") - 1e-9)).cast("int")
     columns = ["set_id", "component", "n_shingles", "n_changes", "n_rare"]
     apart = members.where("apart").select("hub", *columns, F.explode(F.slice("changes", F.lit(1), most)).alias("change"))
@@ -263,11 +266,11 @@ def links_around_hubs(around: DataFrame) -> DataFrame:
             .join(known.select("hub", *(F.col(c).alias(f"other_{c}") for c in known.columns[1:])), ["hub", "other_set_id"]))
     differ = (F.size("changes") + F.size("other_changes") - 2 * F.size(F.array_intersect("changes", "other_changes")))
     sizes = F.col("n_shingles") + F.col("other_n_shingles")
-    return (both.where(100 * (sizes - differ) >= PERCENT * (sizes + differ))
+    return (both.where(100 * (sizes - differ) >= percent * (sizes + differ))
             .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")))
 
 
-def link_sets(docs: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+def link_sets(docs: DataFrame, sets: DataFrame, members: DataFrame, words_each: int, percent: int) -> DataFrame:
     """a, b: links between sets that connect all that are similar; ``members`` are the shared signatures."""
     # A set that shares too few signatures with all others together is linked with none.
     signed = materialize(
@@ -282,7 +285,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame
         .select("signature", "n_members", (F.col("n_members") > CROWD).alias("crowded"), "set_id",
                 F.col("hub.set_id").alias("hub")), "signature-groups")
     first = groups.groupBy(F.col("hub").alias("a"), F.col("set_id").alias("b")).agg(F.max("crowded").alias("crowded"))
-    compared = compare_sets(docs, sets, materialize(drop_unlikely(first, signed), "hub-pairs"))
+    compared = compare_sets(docs, sets, materialize(drop_unlikely(first, signed), "hub-pairs"), words_each, percent)
     links = compared.where("linked").select("a", "b")
 
     # What is left: groups in which some members are not connected with the hub.
@@ -297,23 +300,26 @@ def link_sets(docs: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame
 
     around = place(compared.where("differs is not null")
                    .select(F.col("a").alias("hub"), F.col("b").alias("set_id"), "differs"))
-    links = links.unionByName(materialize(links_around_hubs(around), "crowded-links"))
-    rest = pairs_in_small_groups(place(groups)).distinct().withColumn("crowded", F.lit(False))
+    links = links.unionByName(materialize(links_around_hubs(around, percent), "crowded-links"))
+    rest = pairs_in_small_groups(place(groups), percent).distinct().withColumn("crowded", F.lit(False))
     rest = materialize(drop_unlikely(rest, signed), "other-pairs")
-    return links.unionByName(compare_sets(docs, sets, rest).where("linked").select("a", "b"))
+    return links.unionByName(compare_sets(docs, sets, rest, words_each, percent).where("linked").select("a", "b"))
 
 
-def group_near_copies(docs: DataFrame) -> DataFrame:
+def group_near_copies(docs: DataFrame, words_each: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id: one row per row of ``docs``.
 
-    ``component_id`` is the smallest doc_id that links lead to.
+    ``component_id`` is the smallest doc_id that links lead to. Two documents
+    link when they share ``percent`` of their shingles of ``words_each`` words.
     """
-    signed = materialize(sign_sets(docs), "signed-sets")
+    if not 100 / BAND_WIDTH <= percent < 100:
+        raise ValueError(f"percent must be at least {100 / BAND_WIDTH} and less than 100, not {percent}")
+    signed = materialize(sign_sets(docs, words_each, percent), "signed-sets")
     filled = signed.where("n_shingles > 0")
     sets = materialize(filled.groupBy("set_id", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.max("least_shared").alias("least_shared")), "distinct-sets")
     members = materialize(shared_signatures(signed), "shared-signatures")
-    parts = connected_components(link_sets(docs, sets, members))
+    parts = connected_components(link_sets(docs, sets, members, words_each, percent))
     named = sets.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -324,7 +330,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
                          .select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, words_each: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` that stay: of each group the document with the smallest doc_id."""
-    copies = group_near_copies(docs).where("doc_id != component_id").select("doc_id").distinct()
+    copies = group_near_copies(docs, words_each, percent).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)

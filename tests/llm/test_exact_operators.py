@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskloom.llm import benchmark_leaks, exact_copies, mixing, near_copies, repeated_passages, url_rules
 
 DOCS = "doc_id long, text string, keep_id string, size string"
@@ -42,15 +43,16 @@ def test_exact_copies_tell_contents_with_one_identifier_apart(spark):
     assert {r.doc_id: r.keep_id for r in rows} == {0: 2, 1: 1, 2: 2}
 
 
-def word_sets(texts):
+def word_sets(texts, n):
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        sets.append({tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set())
     return sets
 
 
-def test_near_copies_equal_all_pairs(spark):
+@pytest.mark.parametrize("words_each, percent", [(4, 85), (5, 80)])
+def test_near_copies_equal_all_pairs(spark, words_each, percent):
     rng = random.Random(5)
     texts = [None, "", " ", "one two", "One Two", "one two three", "a a a a a", "a a a a a a"]
     for n in (9, 14, 40, 150, 600):
@@ -68,16 +70,24 @@ def test_near_copies_equal_all_pairs(spark):
             copy[place] = rng.choice(["other", f"new{k}"])
         base = copy if k in (20, 40) else base
         texts.append(" ".join(copy))
-    sets = word_sets(texts)
+    few = prose(rng, 11).split()
+    texts += [" ".join(few[:n]) for n in (7, 8, 9, 10, 11)]
+    sets = word_sets(texts, words_each)
     part = list(range(len(texts)))
     for b, right in enumerate(sets):
         for a, left in enumerate(sets[:b]):
-            if left and right and 100 * len(left & right) >= 85 * len(left | right):
+            if left and right and 100 * len(left & right) >= percent * len(left | right):
                 part = [min(part[a], part[b]) if p in (part[a], part[b]) else p for p in part]
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.group_near_copies(table(spark, texts)).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.group_near_copies(table(spark, texts), words_each, percent).collect()}
     assert got == {i: (len(s), part[i]) for i, s in enumerate(sets)}
 
 
+def test_training_mix_drops_copies_with_added_words(spark):
+    words = prose(random.Random(7), 600).split()
+    docs = table(spark, [" ".join(words[:500]), " ".join(words), " ".join(words[100:300])])
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2}
+
+
 def test_repeated_passages_equal_all_strings(spark):
     rng = random.Random(6)
     shared = prose(rng, 120)
