@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .characters import join_codes, lower_letters, text_groups, word_bounds
 
 FEATURE_BITS = 20
@@ -115,8 +116,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rates: Rates = Rates(), pas
         yield pd.DataFrame({"feature": np.append(used, -1), "weight": np.append(fitted[used], intercept)})
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
-    return (labelled.mapInPandas(extract, "doc_id long, toxic int, features array<int>")
-            .coalesce(1).mapInPandas(fit, "feature int, weight double"))
+    # Written first, so that only training runs in a single task, not the search for labelled texts.
+    features = materialize(labelled.mapInPandas(extract, "doc_id long, toxic int, features array<int>"), "labelled-features")
+    return features.coalesce(1).mapInPandas(fit, "feature int, weight double")
 
 
 def score_toxicity(docs: DataFrame, weights: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -81,6 +81,13 @@ def test_toxic_words_are_learned(spark):
     assert scored[2000].score == scored[2001].score < 0.5 and 0 <= scored[2002].score <= 1
 
 
+def test_only_training_runs_in_one_task(spark):
+    docs = spark.createDataFrame([(i, "some text", i % 2) for i in range(8)], "doc_id long, text string, toxic int")
+    plan = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))._jdf.queryExecution().executedPlan().toString()
+    single = plan[plan.index("Coalesce 1"):]
+    assert "Join" not in single and "MapInPandas" not in single
+
+
 def test_no_labels_to_learn(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
