@@ -45,6 +45,11 @@ BLOCK = 256
 # A document has a main language when that labels at least this share of its
 # letters; texts in two languages still have one.
 MAIN_SHARE = 0.34
+# A text is in none of the languages if its letters score this much less than
+# those of training texts, each on average and all together: a few odd words
+# say little.
+FAR_BELOW = 5.5
+FAR_BELOW_IN_ALL = 30.0
 
 
 @dataclass(frozen=True)
@@ -53,6 +58,8 @@ class LanguageModel:
     prior: np.ndarray  # log share of letters by language
     scores: np.ndarray  # log probability by trigram bucket and language
     possible: np.ndarray  # by script and language
+    learned: np.ndarray  # scripts that a language is written in
+    usual: np.ndarray  # mean score of a letter in training texts by language
 
 
 def letter_trigrams(texts: list[str | None]) -> tuple[np.ndarray, ...]:
@@ -106,8 +113,10 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     letters = np.maximum(scripts.sum(axis=0), 1)
     scores = np.log((trigrams + 0.1) / (letters + 0.1 * BUCKETS))
     possible = scripts / letters >= LEAST_SCRIPT_SHARE
-    possible |= ~possible.any(axis=1, keepdims=True)
-    return LanguageModel(languages, np.log(letters / letters.sum()), scores.astype(np.float32), possible)
+    learned = possible.any(axis=1)
+    possible |= ~learned[:, None]
+    return LanguageModel(languages, np.log(letters / letters.sum()), scores.astype(np.float32), possible, learned,
+                         (trigrams * scores).sum(axis=0) / letters)
 
 
 def cheapest_path(scores: np.ndarray, first: np.ndarray, prior: np.ndarray, penalty: float) -> np.ndarray:
@@ -168,21 +177,27 @@ def cheapest_path(scores: np.ndarray, first: np.ndarray, prior: np.ndarray, pena
 
 
 def label_texts(texts: list[str | None], model: LanguageModel, penalty: float) -> pd.DataFrame:
-    """lang_pred, score and spans of each text."""
+    """lang_pred, score and spans of each text, and whether the languages fit it."""
     letters, buckets, starts = letter_trigrams(texts)
     begin, end = word_bounds(letters > 0)
     languages, scores, spans = ["und"] * len(texts), np.zeros(len(texts)), [[] for _ in texts]
+    fits = np.zeros(len(texts), dtype=bool)
     if len(begin):
         # The sum over the buckets between words, which are not letters, is left out.
         inside = np.flatnonzero(letters)
         sizes = end - begin
-        word_scores = np.add.reduceat(model.scores[buckets[inside]], np.cumsum(sizes) - sizes)
-        word_scores = np.where(model.possible[script_of(letters[begin])], word_scores, IMPOSSIBLE * sizes[:, None])
+        raw_scores = np.add.reduceat(model.scores[buckets[inside]], np.cumsum(sizes) - sizes)
+        scripts = script_of(letters[begin])
+        word_scores = np.where(model.possible[scripts], raw_scores, IMPOSSIBLE * sizes[:, None])
         text_of = np.searchsorted(starts, begin, side="right") - 1
         first = np.flatnonzero(np.diff(text_of, prepend=-1))
         states = cheapest_path(word_scores, first, model.prior, penalty)
         weights = np.zeros((len(texts), len(model.languages)))
         np.add.at(weights, (text_of, states), sizes)
+        n_letters = weights.sum(axis=1)
+        below = np.bincount(text_of, model.usual[states] * sizes - raw_scores[np.arange(len(states)), states], len(texts))
+        readable = np.bincount(text_of, model.learned[scripts] * sizes, len(texts))
+        fits = (n_letters > 0) & (2 * readable >= n_letters) & (below <= FAR_BELOW * n_letters + FAR_BELOW_IN_ALL)
         for i in text_of[first]:
             best = weights[i].argmax()
             languages[i], scores[i] = model.languages[best], weights[i, best] / weights[i].sum()
@@ -190,15 +205,11 @@ def label_texts(texts: list[str | None], model: LanguageModel, penalty: float) -
         last = np.append(new[1:], len(begin)) - 1
         for i, a, b, state in zip(text_of[new], begin[new], end[last], states[new], strict=True):
             spans[i].append({"start": int(a - starts[i]), "end": int(b - starts[i]), "lang": model.languages[state]})
-    return pd.DataFrame({"lang_pred": languages, "score": scores, "spans": spans})
+    return pd.DataFrame({"lang_pred": languages, "score": scores, "spans": spans, "fits": fits})
 
 
-def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """doc_id, lang_pred, score, spans: one row per row of ``docs``.
-
-    ``score`` is the share of letters that ``lang_pred`` labels; ``spans``
-    give the character ranges of the text and their languages.
-    """
+def judge_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
+    """The columns of ``label_languages`` and ``fits``, whether the text is in languages of the model at all."""
     # Its size is bounded by the number of languages times the buckets.
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -212,14 +223,24 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
 
     if not model.languages:
         return docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
-                           F.expr("cast(array() as array<struct<start: int, end: int, lang: string>>)").alias("spans"))
+                           F.expr("cast(array() as array<struct<start: int, end: int, lang: string>>)").alias("spans"),
+                           F.lit(False).alias("fits"))
     return docs.select("doc_id", "text").mapInPandas(
-        label, "doc_id long, lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>")
+        label, "doc_id long, lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>, fits boolean")
+
+
+def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
+    """doc_id, lang_pred, score, spans: one row per row of ``docs``.
+
+    ``score`` is the share of letters that ``lang_pred`` labels; ``spans``
+    give the character ranges of the text and their languages.
+    """
+    return judge_languages(docs, model, penalty).drop("fits")
 
 
 def drop_unreadable(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with a main language, with all their columns; ``lang`` holds known languages."""
-    labelled = label_languages(docs, fit_languages(docs))
-    rejected = labelled.where((F.col("lang_pred") == "und") | (F.col("score") < MAIN_SHARE)).select("doc_id").distinct()
+    labelled = judge_languages(docs, fit_languages(docs))
+    rejected = labelled.where(~F.col("fits") | (F.col("score") < MAIN_SHARE)).select("doc_id").distinct()
     rejected = materialize(rejected, "without-language")
     return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti").select(*docs.columns)

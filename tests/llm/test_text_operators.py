@@ -39,6 +39,16 @@ def test_spans_of_mixed_text(spark, data_dir, model):
     assert rows[5].lang_pred == "en" and rows[5].score == 1.0
 
 
+def test_texts_in_no_learned_language_go(spark, data_dir):
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    rng = random.Random(2)
+    odd = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.", "Привет",
+           "".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=400)), "12 %", None]  # the third is made-up noise
+    more = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(odd)], docs.schema)
+    kept = {r.doc_id for r in languages.drop_unreadable(docs.unionByName(more)).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in docs.where("text rlike '[a-zA-Z]'").select("doc_id").collect()}
+
+
 def test_path_equals_word_by_word_search():
     rng = np.random.default_rng(3)
     first = np.array([0, 1, 700])
