@@ -43,6 +43,16 @@ def test_exact_copies_tell_contents_with_one_identifier_apart(spark):
     assert {r.doc_id: r.keep_id for r in rows} == {0: 2, 1: 1, 2: 2}
 
 
+def test_exact_copies_without_doc_id(spark):
+    rows = [(None, "a b"), (4, "a b"), (3, "ab "), (2, "ab"), (None, "c"), (None, "c  "), (5, "c"), (None, "d"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_copies.group_copies(docs).collect()}
+    assert got == {(None, 3, 4, False), (4, 3, 4, False), (3, 3, 4, True), (2, 3, 4, False), (None, None, 3, True),
+                   (5, None, 3, False), (None, None, 1, True)}
+    kept = sorted(map(tuple, exact_copies.drop_copies(docs).collect()), key=repr)
+    assert kept == sorted([(3, "ab "), (None, "c  "), (None, "d"), (None, None)], key=repr)
+
+
 def word_sets(texts, n):
     sets = []
     for text in texts:
