@@ -57,7 +57,8 @@ def project_reports(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One record per repository: the packages that name it and the worst
     verdict per dimension among them, with the package holding it. The list
-    holds names only, so it stays small even for a shared monorepository."""
+    holds names only; it is one value, so it grows with the packages of a
+    shared repository."""
     v = _verdict_rows(SC.scoring_run(spark, root, as_of, policy)).where(F.col("source_url").isNotNull())
     rank = {n: F.array_position(F.array(*[F.lit(c) for c in CATEGORIES]), F.col(n)) - 1
             for n, _, _ in DIMENSIONS}
