@@ -1,7 +1,7 @@
 """The operators applied to a folder of landed tables.
 
 Every function takes the session and the folder that holds ``documents``,
-``pages``, ``labels`` and ``benchmark``, one Parquet dataset each.
+``pages``, ``labels``, ``embeddings`` and ``benchmark``, one Parquet dataset each.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import benchmark_leaks, exact_copies, languages, mixing, near_copies, page_text, repeated_passages, token_lengths, toxicity, url_rules
+from ..sources.snapshots import scratch_folder
+from . import benchmark_leaks, exact_copies, languages, mixing, near_copies, page_text, repeated_passages, token_lengths
+from . import toxicity, url_rules, vector_codes, web_archives, whitening
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -75,3 +77,20 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is left without passages found elsewhere."""
     return repeated_passages.remove_repeats(read(spark, folder, "documents")).drop("kept")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four directions of largest variance, scaled to variance 1."""
+    return whitening.whiten_vectors(read(spark, folder, "embeddings"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, with the error that this makes."""
+    return vector_codes.compress_vectors(read(spark, folder, "embeddings")).drop("label")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The record that an archive of all crawled pages holds for each of them."""
+    archives = scratch_folder(spark, "web-archives")
+    web_archives.write_archives(read(spark, folder, "pages"), archives)
+    return web_archives.read_archives(spark, archives, payloads=False).drop("payload")
