@@ -11,7 +11,6 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
-import math
 from base64 import b32encode
 
 import pyarrow as pa
@@ -100,7 +99,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, written_at
     page_id is a response and the others revisit it. A null html is an empty payload and a null
     url gives no address. Rows without page_id are responses unless an equal page has one. Rows
     that repeat a page_id and its payload are alike: all responses or all revisits.
-    Files hold some ``archive_bytes`` before compression, more only for a single longer page.
+    Files hold as many pages as have some ``archive_bytes`` on average, before compression.
     """
     html = F.coalesce("html", F.lit(""))
     records = pages.select("page_id", "url", html.alias("html"), payload_digest(html).alias("payload_digest"),
@@ -108,15 +107,14 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, written_at
     headers = materialize(records.select("page_id", "payload_digest", "payload_bytes",
                                          F.sha2(F.col("html").cast("binary"), 256).alias("payload_check")), "page-headers")
     revisits = resolve_revisits(headers, min_bytes).where("refers_to IS NOT NULL")
-    total = headers.agg(F.sum("payload_bytes")).first()[0] or 0
-    files = max(1, math.ceil(total / archive_bytes))
-    # Both sides are dealt alike, so each page moves once, straight into its archive.
+    pages_each = headers.agg(F.greatest(F.lit(1), F.floor(archive_bytes / F.avg(F.col("payload_bytes") + 1)))).first()[0] or 1
     place = ["page", "payload_digest"]
     page = F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page")
-    revisits = revisits.select(page, "payload_digest", "refers_to").distinct().repartition(files, *place)
-    (records.select("*", page).repartition(files, *place).join(revisits.hint("shuffle_hash"), place, "left")
-     .select(warc_record(written_at).alias("record"))
-     .write.option("lineSep", RECORD_END).option("compression", "gzip").text(folder))
+    revisits = revisits.select(page, "payload_digest", "refers_to").distinct()
+    # The narrow side is looked up by hash, so the pages need no sorting.
+    (records.select("*", page).join(revisits.hint("shuffle_hash"), place, "left")
+     .select(warc_record(written_at).alias("record")).write.option("maxRecordsPerFile", pages_each)
+     .option("lineSep", RECORD_END).option("compression", "gzip").text(folder))
 
 
 def parse_records(archive: io.BufferedIOBase):
