@@ -44,6 +44,18 @@ def author_days(commits: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
             .withColumn("human", ~is_bot(F.col("email"), policy)))
 
 
+def author_days_until(commits: DataFrame, times: list[Column], policy: Policy = DEFAULT_POLICY) -> list[DataFrame]:
+    """``author_days`` of the commits until each of ``times``, from one table that is written once."""
+    latest = F.array_max(F.array(*times))
+    last = [F.max(F.when(F.col("authored_at") <= time, F.col("authored_at"))).alias(f"last_{i}") for i, time in enumerate(times)]
+    days = materialize(commits.where(F.col("authored_at") <= latest)
+                       .groupBy("source_url", F.to_date("authored_at").alias("day"), "email")
+                       .agg(F.min("authored_at").alias("first_ts"), *last)
+                       .withColumn("human", ~is_bot(F.col("email"), policy)), "author_days_until")
+    return [days.select("source_url", "day", "email", "human", "first_ts", F.col(f"last_{i}").alias("last_ts"))
+            .where("last_ts IS NOT NULL") for i in range(len(times))]
+
+
 def commit_activity(commits: DataFrame, as_of, policy: Policy = DEFAULT_POLICY,
                     days: DataFrame | None = None) -> DataFrame:
     """source_url, first_commit, latest_commit, recent_authors per repository
@@ -76,10 +88,13 @@ def repository_facts(commits: DataFrame, as_of, policy: Policy = DEFAULT_POLICY)
     """Activity and peak per repository present in commits, from one
     author-day aggregation: source_url, first_commit, latest_commit,
     recent_authors, peak (null without human commits)."""
-    days = materialize(author_days(commits, policy), "author_days")
-    activity = commit_activity(commits, as_of, policy, days)
-    peak = peak_monthly_authors(commits, policy, days)
-    return activity.join(peak, "source_url", "left")
+    return facts_of_days(materialize(author_days(commits, policy), "author_days"), as_of, policy)
+
+
+def facts_of_days(days: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``repository_facts`` from author days."""
+    activity = commit_activity(days, as_of, policy, days)
+    return activity.join(peak_monthly_authors(days, policy, days), "source_url", "left")
 
 
 def author_concentration(commits: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:

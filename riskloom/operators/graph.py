@@ -9,7 +9,9 @@ executor costs at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import fold_python_name
@@ -106,3 +108,111 @@ def connected_components(edges: DataFrame) -> DataFrame:
              .join(links.select("node").unionByName(roots.select("node")), "node", "left_anti"))
     return (links.select("node", F.col("near").alias("component")).unionByName(roots)
             .unionByName(alone.select("node", F.col("node").alias("component"))))
+
+
+def spread(start: DataFrame, edges: DataFrame) -> DataFrame:
+    """label, node, dist: each node that every label reaches from its start nodes (label, node), with
+    the fewest edges (node, next) it takes; start nodes have distance 0.
+
+    Rounds extend only what the last one found, so there are as many as the longest of these distances.
+    """
+    known = frontier = start.select("label", "node").distinct().withColumn("dist", F.lit(0))
+    round_no = 0
+    while True:
+        round_no += 1
+        step = frontier.join(edges, "node").select("label", F.col("next").alias("node")).distinct()
+        frontier = materialize(step.join(known, ["label", "node"], "left_anti").withColumn("dist", F.lit(round_no)), "spread-round")
+        if frontier.isEmpty():
+            return known
+        known = known.unionByName(frontier)
+        if round_no % COMPACT_EVERY == 0:
+            known = materialize(known, "spread-known")
+
+
+def nearest_carriers(carried: DataFrame, edges: DataFrame) -> DataFrame:
+    """node, label, carrier, dist: for each node and label the nearest other node that carries it, among
+    those that edges (node, next) lead to; of several at one distance the least.
+
+    ``carried`` has node and label. Carriers pass their labels back along the edges. Every node keeps the
+    two nearest per label: a node on a cycle meets itself again and then needs the second. No more are
+    needed, as whatever is nearest through a neighbour is among the neighbour's own two. All that is
+    stored is therefore two rows per node and label, not every path.
+    """
+    known = frontier = carried.select("node", "label", F.col("node").alias("carrier")).distinct().withColumn("dist", F.lit(0))
+    back = edges.select(F.col("next").alias("node"), F.col("node").alias("before"))
+    nearest_first = Window.partitionBy("node", "label").orderBy("carrier")
+    round_no = 0
+    while True:
+        round_no += 1
+        met = frontier.join(back, "node").select(F.col("before").alias("node"), "label", "carrier").distinct()
+        held = known.groupBy("node", "label").agg(F.count(F.lit(1)).alias("held"))
+        placed = (met.join(known, ["node", "label", "carrier"], "left_anti")
+                  .withColumn("place", F.row_number().over(nearest_first)).where("place <= 2"))
+        frontier = materialize(
+            placed.join(held, ["node", "label"], "left").where(F.col("place") + F.coalesce("held", F.lit(0)) <= 2)
+            .select("node", "label", "carrier", F.lit(round_no).alias("dist")), "carriers-round")
+        if frontier.isEmpty():
+            break
+        known = known.unionByName(frontier)
+        if round_no % COMPACT_EVERY == 0:
+            known = materialize(known, "carriers-known")
+    return (known.where(F.col("carrier") != F.col("node")).groupBy("node", "label")
+            .agg(F.min(F.struct("dist", "carrier")).alias("nearest")).select("node", "label", "nearest.carrier", "nearest.dist"))
+
+
+def _on_cycles(edges: DataFrame) -> DataFrame:
+    """``edges`` without those that lead from a node without way in or to one without way out.
+
+    What is left lies on cycles or between them.
+    """
+    left = edges.count()
+    while True:
+        entered, leaving = edges.select(F.col("next").alias("node")), edges.select(F.col("node").alias("next"))
+        edges = materialize(edges.join(entered.distinct(), "node", "left_semi").join(leaving.distinct(), "next", "left_semi"), "cycle-edges")
+        before, left = left, edges.count()
+        if left == before:
+            return edges.select("node", "next")
+
+
+def _least_before(edges: DataFrame) -> DataFrame:
+    """node, least: the least node among each node and all that lead to it."""
+    known = edges.select(F.explode(F.array("node", "next")).alias("node")).distinct().withColumn("least", F.col("node"))
+    frontier = known
+    while True:
+        met = frontier.join(edges, "node").groupBy(F.col("next").alias("node")).agg(F.min("least").alias("met"))
+        better = F.coalesce(F.col("met") < F.col("least"), F.lit(False))
+        known = materialize(known.select("node", "least").join(met, "node", "left").select(
+            "node", F.when(better, F.col("met")).otherwise(F.col("least")).alias("least"), better.alias("changed")), "least-before")
+        frontier = known.where("changed").select("node", "least")
+        if frontier.isEmpty():
+            return known.select("node", "least")
+
+
+def cycle_groups(edges: DataFrame) -> DataFrame:
+    """node, component: nodes that reach each other along edges (node, next), under the least node of
+    their group; nodes on no cycle are left out, and so are those that only lead to themselves.
+
+    Every node learns the least node that leads to it. Those that lead back to it form its group.
+    Groups found leave the graph, which frees what they hid, until no cycle is left.
+    """
+    found = []
+    edges = edges.where(F.col("node") != F.col("next")).select("node", "next").distinct()
+    while True:
+        edges = _on_cycles(edges)
+        if edges.isEmpty():
+            break
+        least = _least_before(edges)
+        # Only nodes with the same least node can be in its group.
+        alike = (edges.join(least, "node").join(least.select(F.col("node").alias("next"), F.col("least").alias("its_least")), "next")
+                 .where(F.col("least") == F.col("its_least")))
+        roots = least.where(F.col("node") == F.col("least")).select(F.col("node").alias("label"), "node")
+        groups = spread(roots, alike.select(F.col("next").alias("node"), F.col("node").alias("next")))
+        groups = materialize(groups.select("node", F.col("label").alias("component")), "cycle-groups")
+        found.append(groups)
+        edges = edges.join(groups, "node", "left_anti").join(groups.select(F.col("node").alias("next")), "next", "left_anti")
+    if not found:
+        return edges.select("node", F.col("node").alias("component"))
+    # A least node that no other leads back to is alone and no group.
+    every = reduce(DataFrame.unionByName, found)
+    shared = every.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("component")
+    return every.join(shared, "component", "left_semi").select("node", "component")

@@ -264,8 +264,8 @@ def _n_requirements(doc: Column) -> Column:
         F.substring_index(ln, ";", 1)).rlike(r"^[a-zA-Z_]"))).cast("long")
 
 
-def package_table(docs: DataFrame) -> DataFrame:
-    """Every current package with the fields the rules need.
+def package_table(docs: DataFrame, *others: str) -> DataFrame:
+    """Every current package with the fields the rules need, and further columns of its document.
 
     Columns: ecosystem, name, status, version, release_date, source_url,
     n_dependencies, fetched_at, license_text, license_kind.
@@ -300,6 +300,7 @@ def package_table(docs: DataFrame) -> DataFrame:
         "fetched_at",
         F.when(ok, license_text).alias("license_text"),
         F.when(ok, license_kind).alias("license_kind"),
+        *others,
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.catalog import CATEGORIES, DIMENSIONS, category_name, note_info
+from ..sources.catalog import CATEGORIES, DIMENSIONS, category_name, category_rank, note_info
 
 
 def unknown_code_guard(notes: Column) -> Column:
@@ -41,6 +41,11 @@ def verdict_columns(notes: Column) -> list[Column]:
     return values + lists
 
 
+def worst_categories(names: list[str]) -> list[Column]:
+    """Aggregates: the highest-ranked category of each verdict column."""
+    return [category_name(F.max(category_rank(F.col(name)))).alias(name) for name in names]
+
+
 def verdicts(package_notes: DataFrame, notes_col: str = "note_codes",
              keys=("ecosystem", "name")) -> DataFrame:
     """Worst category and contributing notes per dimension for each row."""

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import activity as A
 from ..operators import graph as G
+from ..operators import names as N
 from ..operators import packages as P
 from ..operators import rules
+from ..operators.verdicts import verdict_columns, worst_categories
 from ..policy import DEFAULT_POLICY, Policy
 from ..session import materialize
-from .common import DEFAULT_AS_OF, inputs, stored_documents
+from .common import DEFAULT_AS_OF, documents, inputs, stored_documents
 from .repositories import repository_facts
-from .scoring import advisory_tables
+from .scoring import ScoringRun, advisory_tables, scoring_run
 
 STALE_NOTES = ["LAST_COMMIT_OVER_A_YEAR", "LAST_COMMIT_OVER_5_YEARS", "NO_COMMITS"]
 
 
-def _graph(spark: SparkSession, root: str):
-    docs = stored_documents(spark, root)
+def _graph(spark: SparkSession, root: str, docs: DataFrame | None = None):
+    docs = stored_documents(spark, root) if docs is None else docs
     packages = materialize(P.all_packages(docs), "packages")
     graph = G.dependency_graph(packages, P.dependency_edges(docs), P.conda_dependencies(docs))
     ok = packages.where(F.col("status") == "ok").select("ecosystem", "name", "source_url")
@@ -80,3 +83,103 @@ def stale_dependency_exposure(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
     return (j.groupBy(F.col("src_eco").alias("ecosystem"), F.col("src").alias("name"))
             .agg(F.count(F.lit(1)).alias("n_direct"),
                  F.count_if(F.col("_stale").isNotNull()).alias("n_stale")))
+
+
+VERDICTS = ["maturity", "health_risk", "legal", "security"]
+
+
+def _node(ecosystem: str, name: str) -> Column:
+    """A package as one value; packages of one ecosystem are in the order of their names."""
+    return F.struct(F.col(ecosystem).alias("ecosystem"), F.col(name).alias("name"))
+
+
+def _dependencies(graph: DataFrame) -> DataFrame:
+    """node, next: each package and one that it depends on."""
+    return graph.select(_node("src_eco", "src").alias("node"), _node("dst_eco", "dst").alias("next"))
+
+
+def _dependents(graph: DataFrame) -> DataFrame:
+    """node, next: each package and one that depends on it."""
+    return graph.select(_node("dst_eco", "dst").alias("node"), _node("src_eco", "src").alias("next"))
+
+
+def _scored_graph(spark: SparkSession, root: str, as_of, policy: Policy) -> tuple[ScoringRun, DataFrame, DataFrame]:
+    """A scoring run with the packages and dependency graph of the same documents."""
+    docs = stored_documents(spark, root)
+    return scoring_run(spark, root, as_of, policy, docs=docs), *_graph(spark, root, docs)
+
+
+def similar_package_names(spark: SparkSession, root: str) -> DataFrame:
+    """Package names one typing slip apart, with how many packages depend on each.
+
+    A name that hardly anyone depends on beside one that many do may be an imitation.
+    """
+    return N.similar_names(*_graph(spark, root))
+
+
+def inherited_notes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """ecosystem, name, code, distance, dependency: every kind of finding among a package's direct
+    and indirect dependencies, with the nearest dependency that has it."""
+    run, ok, graph = _scored_graph(spark, root, as_of, policy)
+    carried = (run.notes.join(ok.select("ecosystem", "name"), ["ecosystem", "name"], "left_semi")
+               .select(_node("ecosystem", "name").alias("node"), F.explode("note_codes").alias("label")))
+    found = G.nearest_carriers(materialize(carried, "carried-notes"), _dependencies(graph))
+    return found.select("node.ecosystem", "node.name", F.col("label").alias("code"), F.col("dist").alias("distance"),
+                        F.col("carrier.name").alias("dependency"))
+
+
+def dependency_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """ecosystem, name, group_name, n_members, n_affected: packages that depend on each other in a
+    circle, and how many others depend on any package of the circle."""
+    _, graph = _graph(spark, root)
+    groups = materialize(G.cycle_groups(_dependencies(graph)), "package-cycles")
+    members = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n_members"))
+    reached = G.spread(groups.select(F.col("component").alias("label"), "node"), _dependents(graph))
+    affected = reached.groupBy(F.col("label").alias("component")).agg(F.count_if(F.col("dist") > 0).alias("n_affected"))
+    return (groups.join(members, "component").join(affected, "component")
+            .select("node.ecosystem", "node.name", F.col("component.name").alias("group_name"), "n_members", "n_affected"))
+
+
+def _inventory(spark: SparkSession, root: str) -> DataFrame:
+    """ecosystem, name of the packages that someone asked about."""
+    return inputs(spark, root).requests.select("ecosystem", F.col("package_name").alias("name")).distinct()
+
+
+def inventory_audit(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """ecosystem, name, distance, n_users and verdicts of all that the requested packages rest on.
+
+    distance is the fewest dependencies between a package and a requested one, n_users the number of
+    other requested packages that need it.
+    """
+    run, ok, graph = _scored_graph(spark, root, as_of, policy)
+    asked = ok.join(_inventory(spark, root), ["ecosystem", "name"], "left_semi").select(_node("ecosystem", "name").alias("node"))
+    reached = G.spread(asked.select(F.col("node").alias("label"), "node"), _dependencies(graph))
+    found = reached.groupBy("node").agg(F.min("dist").alias("distance"), F.count_if(F.col("dist") > 0).alias("n_users"))
+    verdicts = run.notes.select("ecosystem", "name", *verdict_columns(F.col("note_codes"))[:len(VERDICTS)])
+    return (found.select("node.ecosystem", "node.name", "distance", "n_users")
+            .join(verdicts, ["ecosystem", "name"], "left"))
+
+
+def inventory_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """ecosystem, name, n_requests: requested packages that no registry has."""
+    ok = P.all_packages(documents(spark, root)).where("status = 'ok'")
+    return (inputs(spark, root).requests.groupBy("ecosystem", F.col("package_name").alias("name"))
+            .agg(F.count(F.lit(1)).alias("n_requests")).join(ok, ["ecosystem", "name"], "left_anti"))
+
+
+def critical_repositories(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """source_url, n_packages, n_dependents, n_repositories, the worst verdicts and recent_authors of each
+    repository: how many packages and repositories elsewhere rest on what it publishes."""
+    run, ok, graph = _scored_graph(spark, root, as_of, policy)
+    homes = materialize(ok.where(F.col("source_url") != "").select(_node("ecosystem", "name").alias("node"), "source_url"), "package-homes")
+    reached = G.spread(homes.select(F.col("source_url").alias("label"), "node"), _dependents(graph)).where("dist > 0")
+    resting = (reached.join(homes, "node", "left").groupBy("label")
+               .agg(F.count(F.lit(1)).alias("n_dependents"), F.count_distinct("source_url").alias("n_repositories")))
+    own = run.notes.join(ok.select("ecosystem", "name"), ["ecosystem", "name"], "left_semi").where(F.col("source_url") != "")
+    worst = own.select("source_url", *verdict_columns(F.col("note_codes"))).groupBy("source_url").agg(
+        F.count(F.lit(1)).alias("n_packages"), *worst_categories(VERDICTS))
+    commits = inputs(spark, root).commits.where(F.col("sha").isNotNull())
+    authors = A.commit_activity(commits, as_of, policy).select("source_url", "recent_authors")
+    return (worst.join(resting.withColumnRenamed("label", "source_url"), "source_url", "left").join(authors, "source_url", "left")
+            .select("source_url", "n_packages", *(F.coalesce(n, F.lit(0)).alias(n) for n in ("n_dependents", "n_repositories")),
+                    *VERDICTS, "recent_authors"))

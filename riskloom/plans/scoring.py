@@ -28,7 +28,7 @@ from ..session import materialize
 from ..sources import advisories as SA
 from ..sources.registry import package_documents
 from ..sources.tables import Inputs
-from .common import DEFAULT_AS_OF
+from .common import DEFAULT_AS_OF, stored_documents
 
 
 
@@ -62,6 +62,14 @@ def advisory_tables(raw: DataFrame, as_of, policy: Policy = DEFAULT_POLICY,
                           SA.advisory_check_failures(raw))
 
 
+def entry_security(entries: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """ecosystem, package, notes: the security notes of parsed entries."""
+    rows = SA.rows_of_entries(entries)
+    accepted, _ = OA.fix_times(rows)
+    stats = OA.advisory_stats(OA.dedupe_advisories(entries, rows), accepted, OA.rate_advisories(entries), as_of, policy)
+    return rules.security_notes(stats, policy)
+
+
 def advisory_table(raw: DataFrame, as_of, policy: Policy = DEFAULT_POLICY,
                    v4_scores: DataFrame | None = None) -> DataFrame:
     """One row per package and surviving advisory: ids, dates, days to fix,
@@ -94,12 +102,22 @@ def repository_tables(links: DataFrame, inp: Inputs, as_of,
     usable = triage.where(F.col("triage") == "ok").select("source_url")
     commits = inp.commits.where(F.col("sha").isNotNull()).join(usable, "source_url", "left_semi")
     facts = materialize(A.repository_facts(commits, as_of, policy), "repository_facts")
+    return noted_repositories(triage, facts, *repository_contents(usable, inp, policy), as_of, policy)
+
+
+def repository_contents(usable: DataFrame, inp: Inputs, policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
+    """Identified licenses and published destinations of the repositories in ``usable``."""
     files = inp.repo_files.join(usable, "source_url", "left_semi")
     identified = materialize(L.identify_licenses(files, inp.license_templates, policy),
                              "identified_licenses")
-    legal = L.legal_codes(identified, usable)
-    destinations = materialize(M.package_destinations(M.manifest_names(files), files),
-                               "package_destinations")
+    return identified, materialize(M.package_destinations(M.manifest_names(files), files), "package_destinations")
+
+
+def noted_repositories(triage: DataFrame, facts: DataFrame, identified: DataFrame, destinations: DataFrame, as_of,
+                       policy: Policy = DEFAULT_POLICY) -> RepositoryTables:
+    """The tables of repositories with their notes as of one time; facts and contents may cover more
+    repositories than ``triage`` finds usable."""
+    legal = L.legal_codes(identified, triage.where(F.col("triage") == "ok").select("source_url"))
     j = (triage.join(facts.withColumn("_has_commits", F.lit(True)), "source_url", "left")
          .join(legal, "source_url", "left"))
     ok = F.col("triage") == "ok"
@@ -177,10 +195,13 @@ class ScoringRun:
 
 def scoring_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                 policy: Policy = DEFAULT_POLICY, overrides: DataFrame | None = None,
-                v4_scores: DataFrame | None = None) -> ScoringRun:
-    """Build every table of a batch scoring run over the landed tables."""
+                v4_scores: DataFrame | None = None, docs: DataFrame | None = None) -> ScoringRun:
+    """Build every table of a batch scoring run over the landed tables.
+
+    Reports that need the registry documents for more than this pass them as ``docs``.
+    """
     inp = Inputs(spark, root)
-    packages = P.package_table(package_documents(inp.registry_raw))
+    packages = P.package_table(package_documents(inp.registry_raw) if docs is None else docs)
     if overrides is not None:
         packages = apply_overrides(packages, overrides)
     packages = materialize(packages, "packages")
@@ -232,9 +253,8 @@ def source_details(repos: RepositoryTables) -> DataFrame:
     return found.join(names, "source_url", "full")
 
 
-def package_dependencies(raw: DataFrame) -> DataFrame:
+def package_dependencies(docs: DataFrame) -> DataFrame:
     """ecosystem, name, dependencies: each package's own dependency list, in document order."""
-    docs = package_documents(raw)
     listed = P.dependency_edges(docs).select(
         "ecosystem", F.col("package").alias("name"), "position", "dep_name", "specifiers", "extras", "environment_marker")
     conda = P.conda_dependencies(docs).select(
@@ -282,8 +302,8 @@ def score_packages(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                    policy: Policy = DEFAULT_POLICY, overrides: DataFrame | None = None) -> DataFrame:
     """The flagship report: one nested row per package, with an optional
     (ecosystem, name, source_url) override table."""
-    return score_report(scoring_run(spark, root, as_of, policy, overrides),
-                        package_dependencies(Inputs(spark, root).registry_raw))
+    docs = stored_documents(spark, root)
+    return score_report(scoring_run(spark, root, as_of, policy, overrides, docs=docs), package_dependencies(docs))
 
 
 def score_requests(requests: DataFrame, inp: Inputs, as_of=DEFAULT_AS_OF,

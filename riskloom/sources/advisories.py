@@ -21,22 +21,29 @@ def good_response(status, body):
     return (status == 200) & is_json_object(body)
 
 
-def current_responses(raw: DataFrame) -> DataFrame:
-    """ecosystem, name, fetched_at, body: the latest successful response of
-    each checked package (ties keep the greatest body)."""
+def good_responses(raw: DataFrame) -> DataFrame:
+    """ecosystem, name, fetched_at, body: the successful responses of checked packages."""
     good = raw.where(F.col("ecosystem").isin(CHECKED_ECOSYSTEMS)
                      & good_response(F.col("http_status"), F.col("body")))
-    return latest_per_key(good.select("ecosystem", "name", "fetched_at", "body"),
-                          ["ecosystem", "name"])
+    return good.select("ecosystem", "name", "fetched_at", "body")
+
+
+def current_responses(raw: DataFrame) -> DataFrame:
+    """The latest successful response of each checked package (ties keep the greatest body)."""
+    return latest_per_key(good_responses(raw), ["ecosystem", "name"])
 
 
 def advisory_entries(raw: DataFrame) -> DataFrame:
     """One row per package and advisory of its current response, in
     response order, with the parsed entry in ``v``."""
-    current = current_responses(raw)
-    parsed = current.select("ecosystem", F.col("name").alias("package"),
-                            F.from_json("body", OSV_SCHEMA)["vulns"].alias("vulns"))
-    return parsed.select("ecosystem", "package",
+    return response_entries(current_responses(raw))
+
+
+def response_entries(responses: DataFrame, *others: str) -> DataFrame:
+    """The parsed entries of responses, with further columns of theirs."""
+    parsed = responses.select("ecosystem", F.col("name").alias("package"), *others,
+                              F.from_json("body", OSV_SCHEMA)["vulns"].alias("vulns"))
+    return parsed.select("ecosystem", "package", *others,
                          F.posexplode("vulns").alias("position", "v"))
 
 

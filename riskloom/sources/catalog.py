@@ -112,3 +112,8 @@ def note_info(code: Column) -> Column:
 
 def category_name(rank: Column) -> Column:
     return F.get(F.array(*[F.lit(c) for c in CATEGORIES]), rank.cast("int"))
+
+
+def category_rank(category: Column) -> Column:
+    """Position of a category in rank order; null if unknown."""
+    return F.nullif(F.array_position(F.array(*[F.lit(c) for c in CATEGORIES]), category), F.lit(0)) - 1

@@ -75,6 +75,20 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*").select(*rows.columns)
 
 
+def latest_per_time(rows: DataFrame, keys: list[str], times: list[Column]) -> DataFrame:
+    """Per key, the row with the latest fetched_at until each of ``times``, in one aggregation.
+
+    Ties keep the greatest values of the remaining columns, in their order. A row that is current at several times comes once; ``states`` lists their positions in ``times``.
+    """
+    rest = [c for c in rows.columns if c not in (*keys, "fetched_at")]
+    row = F.struct("fetched_at", *rest)
+    current = F.array(*[F.max(F.when(F.col("fetched_at") <= time, row)) for time in times])
+    found = rows.groupBy(*keys).agg(current.alias("_current")).select(
+        *keys, "_current", F.explode(F.array_distinct(F.array_compact("_current"))).alias("_row"))
+    states = F.filter(F.array(*[F.lit(i) for i in range(len(times))]), lambda i: F.get("_current", i).eqNullSafe(F.col("_row")))
+    return found.select(*keys, "_row.*", states.alias("states"))
+
+
 def latest_usable_fetches(raw: DataFrame) -> DataFrame:
     """The current fetch of each package: ecosystem, name, http_status, body, fetched_at."""
     usable = flag_fetches(raw).where(F.col("reject").isNull()).drop("reject")
@@ -88,11 +102,15 @@ def package_documents(raw: DataFrame) -> DataFrame:
     Columns: ecosystem, name, status ('ok' or 'not_found'), fetched_at,
     doc (null when not found).
     """
-    latest = latest_usable_fetches(raw)
+    return parsed_documents(latest_usable_fetches(raw))
+
+
+def parsed_documents(latest: DataFrame, *others: str) -> DataFrame:
+    """The documents of usable fetches, with further columns of theirs."""
     ok = F.col("http_status") == 200
     return latest.select(
         "ecosystem", "name",
         F.when(ok, "ok").otherwise("not_found").alias("status"),
         "fetched_at",
-        F.when(ok, F.from_json("body", DOCUMENT_SCHEMA)).alias("doc"),
+        F.when(ok, F.from_json("body", DOCUMENT_SCHEMA)).alias("doc"), *others,
     )

@@ -50,7 +50,7 @@ def test_dependencies_of_the_report(spark):
         ("npm", "n", {"dist-tags": {"latest": "1"}, "versions": {"1": {"dependencies": {"m": "^1"}}}}),
         ("conda", "k/p", {"latest_version": "1", "files": [{"version": "1", "attrs": {"depends": ["q >=2", "r"]}}]}))
     got = {r.name: [(d.position, d.dep_name, d.specifiers) for d in r.dependencies]
-           for r in scoring.package_dependencies(raw).collect()}
+           for r in scoring.package_dependencies(package_documents(raw)).collect()}
     assert got == {"a": [(0, "b", ">=1"), (2, "c", "")], "n": [(0, "m", "^1")], "k/p": [(0, "k/q", ">=2"), (1, "k/r", "")]}
 
 
