@@ -1,19 +1,20 @@
 """Near duplicates: an exact Jaccard join on word shingles by PartEnum signatures.
 
 A document's set holds its distinct shingles, by default of four words. Two sets with a given
-similarity differ in a bounded number k of elements, so when hashing deals all
-shingles into more than k parts, the two agree in at least one part. A
-signature is the content of one part. Sets only compare with others of similar
-size, so sizes fall into bands, each with its own number of parts, and a set
+similarity differ in a bounded number k of elements. Hashing deals all shingles into
+more than k / 2 blocks of three parts each, so in at least one block no more than one part differs. A
+signature is the content of two parts of a block, and each block gives all three pairs: linked
+sets agree in at least one. Sets only compare with others of similar
+size, so sizes fall into bands, each with its own number of blocks, and a set
 near the upper end of a band also signs for the next one.
 
 Sets with a common signature are candidates, and the exact similarity of
 candidates decides. Equal sets count as one throughout. In each group of a
 signature all members are compared with its hub, the one that shares most
 signatures. Where this leaves some apart, small groups are compared in full. In
-crowded ones only those pairs are that differ from the hub in common, rare
-elements, as linked sets must. No link is lost, and large groups of near copies
-do not turn into all their pairs.
+crowded ones only those pairs are that share one of their rarest elements, as linked
+sets must. No link is lost, and large groups of near copies do not turn into all
+their pairs.
 
 Defined cases: words are what white space separates, with A-Z in lower case. A
 text of fewer words than a shingle has all its words as its one shingle. Null texts
@@ -106,19 +107,25 @@ def part_signatures(elements: np.ndarray, band: int, upper: int, percent: int) -
     fewer; of two linked sets the one that stops first has what it needs.
     """
     differ = most_apart(upper - 1, percent)
-    parts = differ + 2 + differ // 4
+    blocks = differ // 2 + 1 + differ // 16
     found = []
     for deal in count():
         dealt = scramble(elements, band << 16 | deal)
-        part = (dealt >> np.uint64(32)).astype(np.int64) % parts
-        # Sums of 26 bits each stay exact as floating-point numbers.
-        low = np.bincount(part, dealt & np.uint64((1 << 26) - 1), parts).astype(np.uint64)
-        high = np.bincount(part, scramble(dealt) >> np.uint64(38), parts).astype(np.uint64)
-        used = np.flatnonzero(np.bincount(part, minlength=parts))
+        part = (dealt >> np.uint64(32)).astype(np.int64) % (3 * blocks)
+
+        def without_each(values: np.ndarray | None) -> np.ndarray:
+            """Sums over the other two parts of its block, for each part; sums of 26 bits stay exact in doubles."""
+            sums = np.bincount(part, values, 3 * blocks).astype(np.uint64).reshape(blocks, 3)
+            return (sums.sum(axis=1, keepdims=True) - sums).ravel()
+
+        low = without_each(dealt & np.uint64((1 << 26) - 1))
+        high = without_each(scramble(dealt) >> np.uint64(38))
+        used = np.flatnonzero(without_each(None))
         content = scramble(low[used] | high[used] << np.uint64(32), band << 16 | deal)
         found.append(scramble(content + used.astype(np.uint64)))
-        # Linked sets agree in all but ``differ`` parts; parts empty in one are empty in the other then.
-        certain = len(used) - differ
+        # The first difference in a block spoils two of its signatures and the second the last one, so linked
+        # sets agree in 2 * blocks - differ of them; those empty in one are empty in the other then.
+        certain = 2 * blocks - differ - (3 * blocks - len(used))
         if certain > 0:
             return np.concatenate(found), certain if deal == 0 else 1
 
@@ -178,11 +185,8 @@ def shared_signatures(signed: DataFrame) -> DataFrame:
             .mapInPandas(keep_shared, "signature long, set_id long"))
 
 
-def compare_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """``pairs`` (a, b, crowded) with whether they are linked, and for crowded ones what differs.
-
-    ``sets`` has set_id, doc_id and n_shingles.
-    """
+def elements_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame, words_each: int) -> DataFrame:
+    """set_id, elements of the sets (set_id, doc_id) that ``wanted`` (set_id) names."""
 
     def hash_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -191,33 +195,32 @@ def compare_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words_each:
                 yield pd.DataFrame({"set_id": batch["set_id"].values[part],
                                     "elements": [s.view(np.int64) for s in shingle_sets(texts[part], words_each)]})
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = sets.join(named, "set_id", "left_semi").select("doc_id", "set_id")
-    elements = materialize(
-        docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id")
-        .mapInPandas(hash_texts, "set_id long, elements array<long>"), "compared-sets")
-    left = (elements.select(F.col("set_id").alias("a"), F.col("elements").alias("left"))
-            .join(broadcast_if_small(pairs.select("a").distinct()), "a", "left_semi"))
-    both = (pairs.join(elements.select(F.col("set_id").alias("b"), F.col("elements").alias("right")), "b").join(left, "a")
+    named = sets.join(wanted.distinct(), "set_id", "left_semi").select("doc_id", "set_id")
+    return materialize(docs.select("doc_id", "text").join(broadcast_if_small(named), "doc_id")
+                       .mapInPandas(hash_texts, "set_id long, elements array<long>"), "set-elements").dropDuplicates(["set_id"])
+
+
+def linked_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) that are linked."""
+    elements = elements_of(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), words_each)
+    both = (pairs.join(elements.select(F.col("set_id").alias("a"), F.col("elements").alias("left")), "a")
+            .join(elements.select(F.col("set_id").alias("b"), F.col("elements").alias("right")), "b")
             .withColumn("shared", F.size(F.array_intersect("left", "right"))))
     united = F.size("left") + F.size("right") - F.col("shared")
-    differs = F.concat(F.array_except("left", "right"), F.array_except("right", "left"))
-    return materialize(both.select("a", "b", (100 * F.col("shared") >= percent * united).alias("linked"),
-                                   F.when(F.col("crowded"), differs).alias("differs"))
-                       .dropDuplicates(["a", "b"]), "compared-pairs")
+    return materialize(both.where(100 * F.col("shared") >= percent * united).select("a", "b"), "linked-pairs")
 
 
 def similar_sizes(left: str, right: str, percent: int) -> Column:
     return 100 * F.least(left, right) >= percent * F.greatest(left, right)
 
 
-def drop_unlikely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """``pairs`` without those that share fewer signatures than linked sets do; crowded ones stay."""
+def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """``pairs`` without those that share fewer signatures than linked sets do."""
     left, right = (signed.select(F.col("set_id").alias(end), F.col("signatures").alias(f"signatures_{end}"),
                                  F.col("least_shared").alias(f"least_{end}")) for end in ("a", "b"))
     shared = F.size(F.array_intersect("signatures_a", "signatures_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(F.col("crowded") | (shared >= F.greatest("least_a", "least_b"))).select(*pairs.columns))
+    return materialize(pairs.distinct().join(left, "a").join(right, "b")
+                       .where(shared >= F.greatest("least_a", "least_b")).select("a", "b"), "likely-pairs")
 
 
 def pairs_in_small_groups(groups: DataFrame, percent: int) -> DataFrame:
@@ -230,44 +233,39 @@ def pairs_in_small_groups(groups: DataFrame, percent: int) -> DataFrame:
             .select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")))
 
 
-def links_around_hubs(around: DataFrame, percent: int) -> DataFrame:
-    """a, b: links between different components in crowded groups.
+def pairs_in_crowds(members: DataFrame, percent: int) -> DataFrame:
+    """a, b: pairs from different components that may be linked, from members (set_id, component, elements)
+    of crowded groups.
 
-    ``around`` has, for each hub and member, the elements in which the two
-    differ, its changes. Two members differ from each other in what only one of
-    them changes. At least one of the two is not linked with the hub, so it
-    changes more than linked sets may differ in, and this takes a least number
-    of changes in common. With the rarest changes first, the first common one
-    then stands near the start of both lists. Members that meet in a frequent
-    change have no rare one in common, so the frequent ones alone must do.
+    If all sets list their elements in one order, two linked ones have an element in common among the
+    first of each, up to the share in which they may differ. The order is from rare to frequent, so sets that
+    are no near copies of many others are listed under elements that few or none share. What stands before
+    the first common element is not shared, so its places say how much can be. Elements of one
+    component alone lead nowhere. Under the others each pair includes a set from outside the
+    largest component, which spares a crowd the comparison with itself.
     """
-    share = (100 - percent) / (100 + percent)
-    each = around.select("hub", "set_id", F.explode("differs").alias("element"))
-    counts = each.groupBy("hub", "element").agg(F.count(F.lit(1)).alias("n"))
-    ordered = (each.join(counts, ["hub", "element"]).groupBy("hub", "set_id")
-               .agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("changes")))
-    members = materialize(
-        around.drop("differs").join(ordered, ["hub", "set_id"]).withColumn("n_changes", F.size("changes"))
-        .withColumn("n_rare", F.size(F.filter("changes", lambda change: change.n <= CROWD))), "hub-members")
-    most = F.floor(share * (1 + 100 / percent) * F.col("n_shingles") + 1e-9).cast("int") + 1
-    half = (F.col("n_changes") - F.floor((1 - share) / 2 * F.col("n_changes") - 1e-9)).cast("int")
-    columns = ["set_id", "component", "n_shingles", "n_changes", "n_rare"]
-    apart = members.where("apart").select("hub", *columns, F.explode(F.slice("changes", F.lit(1), most)).alias("change"))
-    others = members.select("hub", *(F.col(c).alias(f"other_{c}") for c in columns),
-                            F.explode(F.slice("changes", F.lit(1), half)).alias("change"))
-    pairs = apart.join(others, ["hub", "change"]).where(F.expr(f"""
-        component != other_component
-        and abs(n_changes - other_n_changes) <= {share} * (n_shingles + other_n_shingles)
-        and (change.n <= {CROWD}
-             or n_changes + 2 * other_n_rare - other_n_changes <= {share} * (n_shingles + other_n_shingles)
-             and other_n_changes + 2 * n_rare - n_changes <= {share} * (n_shingles + other_n_shingles))"""))
-    known = members.select("hub", "set_id", "n_shingles", F.col("changes.element").alias("changes"))
-    both = (pairs.select("hub", "set_id", "other_set_id").distinct().join(known, ["hub", "set_id"])
-            .join(known.select("hub", *(F.col(c).alias(f"other_{c}") for c in known.columns[1:])), ["hub", "other_set_id"]))
-    differ = (F.size("changes") + F.size("other_changes") - 2 * F.size(F.array_intersect("changes", "other_changes")))
-    sizes = F.col("n_shingles") + F.col("other_n_shingles")
-    return (both.where(100 * (sizes - differ) >= percent * (sizes + differ))
-            .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")))
+    each = members.select("set_id", F.explode("elements").alias("element"))
+    common = each.groupBy("element").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ordered = (each.join(common, "element").groupBy("set_id")
+               .agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("common")))
+    size = F.size("elements")
+    alone = size - F.size("common")
+    first = size - F.ceil(size * percent / 100).cast("int") + 1 - alone
+    listed = members.join(ordered, "set_id").where(first > 0).select(
+        "set_id", "component", size.alias("n_shingles"), alone.alias("alone"),
+        F.posexplode(F.slice("common", F.lit(1), first)["element"]).alias("at", "element"))
+    listed = materialize(listed.withColumn("most_shared", F.col("n_shingles") - F.col("alone") - F.col("at")).drop("alone", "at"),
+                         "rare-elements")
+    mixed = (listed.groupBy("element", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("element")
+             .agg(F.count(F.lit(1)).alias("components"), F.max(F.struct("n", "component"))["component"].alias("largest"))
+             .where("components > 1").select("element", "largest"))
+    listed = materialize(listed.join(mixed, "element"), "mixed-elements")
+    other = listed.select("element", F.col("set_id").alias("other"), F.col("component").alias("its_component"),
+                          F.col("n_shingles").alias("its_size"), F.col("most_shared").alias("its_most"))
+    shared, sizes = F.least("most_shared", "its_most"), F.col("n_shingles") + F.col("its_size")
+    return (listed.where("component != largest").join(other, "element")
+            .where((F.col("component") != F.col("its_component")) & ((100 + percent) * shared >= percent * sizes))
+            .select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")))
 
 
 def link_sets(docs: DataFrame, sets: DataFrame, members: DataFrame, words_each: int, percent: int) -> DataFrame:
@@ -281,29 +279,25 @@ def link_sets(docs: DataFrame, sets: DataFrame, members: DataFrame, words_each:
     hubs = weighted.groupBy("signature").agg(
         F.max(F.struct("weight", "set_id")).alias("hub"), F.count(F.lit(1)).alias("n_members"))
     groups = materialize(
-        weighted.join(hubs, "signature").where(F.col("set_id") != F.col("hub.set_id"))
+        weighted.join(hubs.where("n_members > 1"), "signature").where(F.col("set_id") != F.col("hub.set_id"))
         .select("signature", "n_members", (F.col("n_members") > CROWD).alias("crowded"), "set_id",
                 F.col("hub.set_id").alias("hub")), "signature-groups")
-    first = groups.groupBy(F.col("hub").alias("a"), F.col("set_id").alias("b")).agg(F.max("crowded").alias("crowded"))
-    compared = compare_sets(docs, sets, materialize(drop_unlikely(first, signed), "hub-pairs"), words_each, percent)
-    links = compared.where("linked").select("a", "b")
+    links = linked_pairs(docs, sets, likely_pairs(groups.select(F.col("hub").alias("a"), F.col("set_id").alias("b")), signed),
+                         words_each, percent)
 
     # What is left: groups in which some members are not connected with the hub.
     parts = connected_components(links)
     placed = sets.select("set_id", "n_shingles").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "set_id")), "placed-sets")
-
-    def place(rows: DataFrame) -> DataFrame:
-        hub_parts = placed.select(F.col("set_id").alias("hub"), F.col("component").alias("hub_component"))
-        return (rows.join(placed, "set_id").join(hub_parts, "hub")
-                .withColumn("apart", F.col("component") != F.col("hub_component")).drop("hub_component"))
-
-    around = place(compared.where("differs is not null")
-                   .select(F.col("a").alias("hub"), F.col("b").alias("set_id"), "differs"))
-    links = links.unionByName(materialize(links_around_hubs(around, percent), "crowded-links"))
-    rest = pairs_in_small_groups(place(groups), percent).distinct().withColumn("crowded", F.lit(False))
-    rest = materialize(drop_unlikely(rest, signed), "other-pairs")
-    return links.unionByName(compare_sets(docs, sets, rest, words_each, percent).where("linked").select("a", "b"))
+    hub_parts = placed.select(F.col("set_id").alias("hub"), F.col("component").alias("hub_component"))
+    groups = materialize(groups.join(placed, "set_id").join(hub_parts, "hub")
+                         .withColumn("apart", F.col("component") != F.col("hub_component")).drop("hub_component"), "placed-groups")
+    crowded = groups.where("crowded")
+    split = crowded.where("apart").select("signature").distinct()
+    wanted = crowded.join(split, "signature", "left_semi").select(F.explode(F.array("hub", "set_id")).alias("set_id"))
+    crowd = elements_of(docs, sets, wanted, words_each).join(placed.select("set_id", "component"), "set_id")
+    rest = pairs_in_small_groups(groups, percent).unionByName(pairs_in_crowds(materialize(crowd, "crowded-sets"), percent))
+    return links.unionByName(linked_pairs(docs, sets, likely_pairs(rest, signed), words_each, percent))
 
 
 def group_near_copies(docs: DataFrame, words_each: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
