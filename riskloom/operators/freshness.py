@@ -55,6 +55,15 @@ def advisory_snapshot(raw: DataFrame, as_of, ttl_days: int = 7) -> DataFrame:
                          (age_days(F.col("fetched_at"), as_of) <= ttl_days).alias("fresh"))
 
 
+def merge_clones(old: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per repository the newest successful clone of both tables, or the newest attempt if none succeeded."""
+    columns = ["source_url", "exit_status", "stderr", "unsafe_protocol", "fetched_at"]
+    good = F.coalesce((F.col("exit_status") == 0) & ~F.col("unsafe_protocol").eqNullSafe(True), F.lit(False))
+    best = F.max(F.struct(good.alias("good"), "fetched_at", "exit_status", "unsafe_protocol", "stderr")).alias("best")
+    return (old.select(*columns).unionByName(fresh.select(*columns)).groupBy("source_url").agg(best)
+            .select("source_url", "best.*").select(*columns))
+
+
 def source_snapshot(clone_log: DataFrame, as_of, ttl_days: int = 1) -> DataFrame:
     """source_url, stored_at, last_error_at, fresh: the newest successful
     clone per repository; failures are reported, never stored."""
@@ -66,5 +75,5 @@ def source_snapshot(clone_log: DataFrame, as_of, ttl_days: int = 1) -> DataFrame
     return agg.select("source_url", "stored_at", "last_error_at", F.coalesce(fresh, F.lit(False)).alias("fresh"))
 
 
-__all__ = ["stored_fetches", "merge_snapshot", "stale_keys", "advisory_snapshot",
+__all__ = ["stored_fetches", "merge_snapshot", "merge_clones", "stale_keys", "advisory_snapshot",
            "source_snapshot", "latest_clone"]
