@@ -97,6 +97,31 @@ def facts_of_days(days: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> Da
     return activity.join(peak_monthly_authors(days, policy, days), "source_url", "left")
 
 
+def author_summaries(commits: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """source_url, day, n_commits, authors: a mergeable sketch of the human authors of each repository and UTC day.
+
+    Sketches count some thousand authors exactly and more with a standard error of 0.8 %.
+    """
+    return (human_commits(commits, policy).groupBy("source_url", F.to_date("authored_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_commits"), F.hll_sketch_agg("email", F.lit(14)).alias("authors")))
+
+
+def author_history(summaries: DataFrame, months: int = 12) -> DataFrame:
+    """source_url, month, n_commits, authors, authors_span: distinct authors of each month, and of the
+    ``months`` calendar months that end with it, merged from daily summaries."""
+    if months < 1:
+        raise ValueError(f"a span has at least one month, not {months}")
+    monthly = summaries.groupBy("source_url", F.trunc("day", "month").alias("month")).agg(
+        F.sum("n_commits").alias("n_commits"), F.hll_union_agg("authors").alias("authors"))
+    # Each month counts in its own span and in those of the following months.
+    spans = (monthly.select("source_url", F.explode(F.transform(F.sequence(F.lit(0), F.lit(months - 1)),
+                                                                lambda i: F.add_months("month", i))).alias("month"), "authors")
+             .groupBy("source_url", "month").agg(F.hll_union_agg("authors").alias("span")))
+    return monthly.join(spans, ["source_url", "month"]).select(
+        "source_url", "month", "n_commits", F.hll_sketch_estimate("authors").cast("double").alias("authors"),
+        F.hll_sketch_estimate("span").cast("double").alias("authors_span"))
+
+
 def author_concentration(commits: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """source_url, n_commits, n_authors, top_commits, top_share: how much of
     each repository's recent human work its most active author did."""

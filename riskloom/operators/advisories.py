@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cvss import severity_band, with_base_score
@@ -110,12 +110,19 @@ def fix_time_quantiles(kept: DataFrame, accepted: DataFrame) -> DataFrame:
 def next_releases(dated: DataFrame, history: DataFrame) -> DataFrame:
     """ecosystem, package, position, advisory_id, published_on, next_version,
     released_at, days_to_release: the earliest release after each advisory,
-    null where none followed; ties take the least version."""
+    null where none followed; ties take the least version.
+
+    Both are sorted together, once per package, so the work grows with their number, not with all pairs.
+    """
     releases = history.where(F.col("released_at").isNotNull()).select(
-        "ecosystem", F.col("name").alias("package"), "version", "released_at")
-    later = F.when(F.col("released_at") > F.col("published_on"), F.struct("released_at", "version"))
-    found = (dated.join(releases, ["ecosystem", "package"], "left")
-             .groupBy(*KEY, "advisory_id", "published_on").agg(F.min(later).alias("next")))
+        "ecosystem", F.col("name").alias("package"), F.col("released_at").alias("at"),
+        F.struct("released_at", "version").alias("release"))
+    rows = dated.withColumn("at", F.col("published_on")).unionByName(releases, allowMissingColumns=True)
+    # From the latest row backwards, the last release passed is the next one. An advisory precedes releases of its own moment.
+    backwards = (Window.partitionBy("ecosystem", "package")
+                 .orderBy(F.col("at").desc(), F.col("release").isNotNull(), F.col("release.version").desc())
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = rows.withColumn("next", F.last("release", ignorenulls=True).over(backwards)).where("release IS NULL")
     return found.select(*KEY, "advisory_id", "published_on", F.col("next.version").alias("next_version"),
                         F.col("next.released_at").alias("released_at"),
                         floor_days_between(F.col("next.released_at"), F.col("published_on")).alias("days_to_release"))

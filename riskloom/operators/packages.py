@@ -340,6 +340,29 @@ def release_history(docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("version") == F.col("current"), F.lit(False)).alias("is_current")))
 
 
+def _middle(sorted_days: Column) -> Column:
+    """Median of a sorted array, rounded down; null if it is empty."""
+    last = F.size(sorted_days) - 1
+    return F.floor((F.get(sorted_days, F.floor(last / 2).cast("int")) + F.get(sorted_days, F.ceil(last / 2).cast("int"))) / 2)
+
+
+def release_cadence(history: DataFrame) -> DataFrame:
+    """ecosystem, name, n_releases, latest_release, median_days, trend_days: the days between a package's
+    releases, and by how much the later half of these gaps exceeds the earlier half.
+
+    Versions of one day count as one release. A package's release days form one row; it has one per day at most.
+    """
+    days = history.groupBy("ecosystem", "name").agg(F.sort_array(F.collect_set(F.to_date("released_at"))).alias("days"))
+    gaps = F.transform(F.slice("days", F.lit(2), F.greatest(F.size("days") - 1, F.lit(0))),
+                       lambda day, i: F.datediff(day, F.get("days", i)))
+    half = F.floor(F.size("gaps") / 2).cast("int")
+    earlier, later = F.slice("gaps", F.lit(1), half), F.slice("gaps", F.size("gaps") - half + 1, half)
+    return days.withColumn("gaps", gaps).select(
+        "ecosystem", "name", F.size("days").cast("long").alias("n_releases"), F.array_max("days").alias("latest_release"),
+        _middle(F.sort_array("gaps")).alias("median_days"),
+        F.when(half > 0, _middle(F.sort_array(later)) - _middle(F.sort_array(earlier))).alias("trend_days"))
+
+
 def source_worklist(packages: DataFrame) -> DataFrame:
     """source_url, n_packages, ecosystems: each repository named by an ok
     package, so it is analysed once."""

@@ -76,6 +76,11 @@ def release_history(spark: SparkSession, root: str) -> DataFrame:
     return P.release_history(documents(spark, root))
 
 
+def release_cadence(spark: SparkSession, root: str) -> DataFrame:
+    """How often each package is released, and whether that slows down."""
+    return P.release_cadence(P.release_history(documents(spark, root)))
+
+
 def dependency_fanin(spark: SparkSession, root: str) -> DataFrame:
     """ecosystem, dep_key, n_dependents, n_edges, resolved: how many packages
     declare each dependency name."""

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+import random
+from collections import defaultdict
+from datetime import date, datetime, timedelta
+
+import pytest
 
 from riskloom.operators import activity, advisories, packages
 from riskloom.plans import scoring
@@ -64,3 +68,45 @@ def test_next_release_after_an_advisory(spark):
         "ecosystem string, name string, version string, released_at timestamp")
     got = {r.advisory_id: tuple(r)[5:] for r in advisories.next_releases(dated, history).collect()}
     assert got == {"X1": ("2", day(5), 3), "X2": (None, None, None), "X3": (None, None, None)}
+
+
+def test_next_release_equals_a_comparison_of_all_pairs(spark):
+    rng = random.Random(6)
+    moment = lambda: datetime(2026, 1, 1) + timedelta(hours=12 * rng.randint(0, 60))
+    dated = [(eco, "a", i, f"{eco}{i}", moment()) for eco in ("npm", "pypi") for i in range(40)]
+    releases = [("npm", "a", f"{i}", moment()) for i in range(25)]
+    got = advisories.next_releases(
+        spark.createDataFrame(dated, "ecosystem string, package string, position int, advisory_id string, published_on timestamp"),
+        spark.createDataFrame(releases, "ecosystem string, name string, version string, released_at timestamp")).collect()
+    want = {d[3]: min(((r[3], r[2]) for r in releases if r[0] == d[0] and r[3] > d[4]), default=(None, None)) for d in dated}
+    assert {r.advisory_id: (r.released_at, r.next_version) for r in got} == want and len(got) == len(dated)
+
+
+def test_release_cadence(spark):
+    rows = [("npm", name, str(i), day and datetime(2026, 1, 1, i) + timedelta(days=day - 1))
+            for name, days in {"steady": [1, 11, 21], "slower": [1, 3, 3, 5, 10, 30], "once": [4, 4], "undated": [None], "twice": [1, 4]}.items()
+            for i, day in enumerate(days)]
+    got = packages.release_cadence(spark.createDataFrame(rows, "ecosystem string, name string, version string, released_at timestamp"))
+    assert {tuple(r)[1:] for r in got.collect()} == {
+        ("steady", 3, date(2026, 1, 21), 10, 0), ("slower", 5, date(2026, 1, 30), 3, 10), ("once", 1, date(2026, 1, 4), None, None),
+        ("undated", 0, None, None, None), ("twice", 2, date(2026, 1, 4), 3, None)}
+
+
+def test_author_history_matches_exact_counts(spark):
+    rng = random.Random(2)
+    commits = [("r", f"{i}", f"{rng.randint(0, 900)}@x", datetime(2025, 1, 1) + timedelta(days=rng.randint(0, 500))) for i in range(4000)]
+    commits += [("r", "old", "o@x", datetime(2020, 2, 29)), ("s", "1", "A@x", datetime(2025, 3, 1)), ("s", "1", "A@x", datetime(2025, 3, 1)),
+                ("s", "2", "b@users.noreply.github.com", datetime(2025, 3, 1)), ("s", "3", "a@x", datetime(2025, 5, 1))]
+    by_month = defaultdict(list)
+    for url, sha, email, at in set(commits):
+        if not email.endswith("github.com"):
+            by_month[url, at.year * 12 + at.month - 1].append(email)
+    summaries = activity.author_summaries(spark.createDataFrame(commits, SCHEMAS["commits"]))
+    for months in (1, 3):
+        rows = activity.author_history(summaries, months).collect()
+        assert {(r.source_url, r.month.year * 12 + r.month.month - 1): r.n_commits for r in rows} == {k: len(v) for k, v in by_month.items()}
+        for r in rows:
+            month = r.month.year * 12 + r.month.month - 1
+            assert r.authors == pytest.approx(len(set(by_month[r.source_url, month])), rel=.05)
+            span = {email for m in range(month - months + 1, month + 1) for email in by_month.get((r.source_url, m), ())}
+            assert r.authors_span == pytest.approx(len(span), rel=.05)
