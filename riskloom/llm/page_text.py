@@ -10,7 +10,7 @@ list or a closing line in its own section) stay unless they are mostly links.
 Elements that never hold article text (menus, forms, scripts, reader comments
 and the like) are left out by tag or class on all pages. A class or id does not
 hide the element around the article or, on pages that mark none, around most of
-the text. Reader comments are often longer than the article, so they are hidden
+the text, nor a chapter whose topic it names: there the weights decide. Reader comments are often longer than the article, so they are hidden
 unless nothing else is there.
 
 Defined cases: a null page counts as empty and has an empty text. Markup that
@@ -38,7 +38,7 @@ MARKUP = re.compile(
     r"|svg(?!(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>))\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+(?:>|\Z))"
     r"|<[!?][^>]*+(?:>|\Z)", re.IGNORECASE | re.DOTALL)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 WHITE = re.compile(r"[\x20\x09-\x0D]+")
 PUNCTUATION = re.compile(r"[.,;:!?。，；：！？]")
 
@@ -57,10 +57,13 @@ FURNITURE_NAMES = frozenset(
 COMMENT_NAMES = frozenset("comment comments disqus".split())
 # Parts of names that tell how an element is laid out, not what it is.
 STATES = re.compile(r"(?<![a-z])(?:no|has|with|without)[-_]+[a-z]+|[a-z]+[-_]+(?:open|closed|enabled|disabled)(?![a-z])")
-# Deeper elements share the path of the one at this depth.
-MOST_STEPS = 40
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Browsers nest elements no deeper than this either; what lies deeper is read as if it were right here.
+MOST_STEPS = 512
 # A marked article and all elements around it have this share of their parent's weight.
 MAIN_SHARE = 0.6
+# Names such as "related-work" hide an element only if its blocks weigh less than this share of the text's.
+NAMED_SHARE = 0.5
 # A container holds text if blocks right in it have this share of the best path's weight.
 TEXT_SHARE = 0.1
 
@@ -79,24 +82,38 @@ class Named(NamedTuple):
     """An element whose class, id or role has a furniture word."""
     parent: int  # number of the one around it, or 0
     comments: bool
+    certain: bool  # whether the name alone tells what it is
 
 
 def is_furniture(tag: str, opened: Counter[str]) -> bool:
     return tag in FURNITURE or tag == "header" and not opened["article"] and not opened["main"]
 
 
-def furniture_names(tag: str, attributes: str) -> frozenset[str]:
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return frozenset()
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
-    return FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", STATES.sub(" ", names)))
+def furniture_name(tag: str, attributes: str) -> tuple[bool, bool] | None:
+    """Whether a furniture name means reader comments and whether it is certain, or None without such a name.
 
-
-def hidden_by_name(named: list[Named], articles: list[int], sizes: Counter[tuple[int, int]]) -> list[bool]:
+    A name with other words in it may be the topic of a chapter, and so may the id of a section or
+    paragraph, which is often made from its heading. Headings have no furniture names.
+    """
+    if tag in ("html", "body", "article", "main") or tag in HEADINGS or "=" not in attributes:
+        return None
+    found = comments = certain = False
+    for kind, *values in NAMES.findall(attributes):
+        for name in STATES.sub(" ", "".join(values).lower()).split():
+            words = set(re.findall("[a-z]+", name))
+            if words & FURNITURE_NAMES:
+                found = True
+                comments |= not words.isdisjoint(COMMENT_NAMES)
+                certain |= words <= FURNITURE_NAMES and (kind.lower() != "id" or tag != "section" and tag not in TEXT_BLOCKS)
+    return (comments, certain or comments) if found else None
+
+
+def hidden_by_name(named: list[Named], articles: list[int], sizes: Counter[tuple[int, int]], weights: list[list[int]]) -> list[bool]:
     """Whether each of the ``named`` elements is furniture; number 0 stands for the page.
 
     ``articles`` has the named element around each article, and ``sizes`` the
-    characters outside links by named element and article.
+    characters outside links by named element and article. ``weights`` lists the
+    weights of the blocks right in each named element.
     """
     held, lengths = [0] * len(named), [0] * len(articles)
     for (name, article), size in sizes.items():
@@ -119,9 +136,16 @@ def hidden_by_name(named: list[Named], articles: list[int], sizes: Counter[tuple
     else:
         shown.update(i for i in range(1, len(named))
                      if 2 * held[i] > held[0] and (not comments[i] or held[i] == held[0]))
+    text = [weight for i in shown for weight in weights[i]]
+    least = NAMED_SHARE * sum(text) / max(len(text), 1)
+    totals, counts = [sum(own) for own in weights], [len(own) for own in weights]
+    for i in range(len(named) - 1, 0, -1):
+        totals[named[i].parent] += totals[i]
+        counts[named[i].parent] += counts[i]
     hidden = [False] * len(named)
     for i in range(1, len(named)):
-        hidden[i] = hidden[named[i].parent] or i not in shown
+        furniture = named[i].certain or totals[i] < least * counts[i]
+        hidden[i] = hidden[named[i].parent] or i not in shown and furniture
     return hidden
 
 
@@ -135,7 +159,8 @@ def text_blocks(html: str) -> list[Block]:
     path: list[str] = []
     opened: Counter[str] = Counter()
     hidden = 0  # depth of the outermost furniture element, or 0
-    named = [Named(0, False)]
+    named = [Named(0, False, True)]
+    weights: list[list[int]] = [[]]  # of the blocks right in each named element
     inside = [(0, 0)]  # depth and number of the named elements around
     articles = [0]  # the named element around each outermost article
     places: list[tuple[int, int]] = []  # named element and article of each block
@@ -151,6 +176,7 @@ def text_blocks(html: str) -> list[Block]:
             blocks.append(Block(tuple(path[:MOST_STEPS]), text, linked))
             places.append((inside[-1][1], len(articles) - 1 if opened["article"] else 0))
             sizes[places[-1]] += max(len(text) - linked, 0)
+            weights[inside[-1][1]].append(max(len(text) - linked, 0) * (1 + len(PUNCTUATION.findall(text))))
         pieces.clear()
         links.clear()
 
@@ -185,8 +211,9 @@ def text_blocks(html: str) -> list[Block]:
         if not mark["end"]:
             if not hidden and is_furniture(tag, opened):
                 hidden = len(path) + 1
-            if not hidden and (names := furniture_names(tag, mark["attributes"])):
-                named.append(Named(inside[-1][1], not COMMENT_NAMES.isdisjoint(names)))
+            if not hidden and (name := furniture_name(tag, mark["attributes"])):
+                named.append(Named(inside[-1][1], *name))
+                weights.append([])
                 inside.append((len(path) + 1, len(named) - 1))
             if tag == "article" and not opened[tag]:
                 articles.append(inside[-1][1])
@@ -197,7 +224,7 @@ def text_blocks(html: str) -> list[Block]:
     if in_link:
         links.append(pieces[-1])
     close_block()
-    gone = hidden_by_name(named, articles, sizes)
+    gone = hidden_by_name(named, articles, sizes, weights)
     return [block for block, (name, _) in zip(blocks, places, strict=True) if not gone[name]]
 
 

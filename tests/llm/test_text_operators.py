@@ -184,3 +184,16 @@ def test_context_limits(spark):
         assert r.tokens_kept == sum(min(n, limit) for n in lengths)
         assert r.tokens_total == sum(lengths)
         assert r.share_fitting == pytest.approx(sum(n <= limit for n in lengths) / len(lengths))
+
+
+def test_chapters_named_like_furniture_stay():
+    prose = "The committee met again in spring, and it heard the same witnesses; none of them had changed their account. " * 3
+    chapters = (f'<h2 id="related-work">Related work</h2><p>{prose}1</p><h2 id="navigation">Navigation</h2><p class="notice-period">{prose}2</p>'
+                f'<section id="social-history"><h2>Social history</h2><p>{prose}3</p></section>')
+    furniture = ('<div class="related-posts"><p>More news</p><p>Last week</p></div><p class="advert">Buy now, pay later.</p>'
+                 '<div id="sidebar">Archive</div><div class="comment-list"><p>' + prose + 'reader</p></div>')
+    for depth in (0, 5, 45, 200):
+        html = "<div>" * depth + f"<article><p>{prose}0</p>{chapters}{furniture}</article><ul><li>Teaser one</li></ul>" + "</div>" * depth
+        lines = page_text.main_text(f"<body><h1>Site</h1>{html}</body>").split("\n")
+        assert [line[-1] for line in lines if line.startswith("The committee")] == list("0123")
+        assert [line for line in lines if not line.startswith("The committee")] == ["Related work", "Navigation", "Social history"]
