@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from riskloom.operators import licenses, verdicts
+import hashlib
+
+from riskloom.operators import licenses, provenance, verdicts
+from riskloom.policy import DEFAULT_POLICY
 from riskloom.sources.catalog import CATEGORIES, NOTES, note_catalog
 
 IDENTIFIED = ("source_url string, rank int, license string, additional_text string, spdx_id string, is_osi_approved boolean, "
@@ -44,3 +47,17 @@ def test_note_catalog_ranks_categories_in_order(spark):
     assert len(rows) == len(NOTES)
     assert all(CATEGORIES[r.category_rank] == r.category for r in rows.values())
     assert (rows["NO_LICENSE"].group, rows["NO_LICENSE"].category) == ("Legal", "Moderate Risk")
+
+
+def test_declared_licenses_against_those_of_the_repository(spark):
+    limit = DEFAULT_POLICY.long_declared_license_chars
+    packages = spark.createDataFrame([
+        ("none", "r", None, None), ("empty", "r", "", None), ("family", "r", "MIT License", "MIT"), ("elsewhere", "s", "MIT License", "MIT"),
+        ("pasted", "r", "The  whole\ntext", "Unknown"), ("short", "r", "x" * limit, "Unknown"), ("long", "r", "x" * (limit + 1), "Unknown")],
+        "_pkg string, source_url string, license_text string, license_kind string")
+    identified = spark.createDataFrame([
+        ("r", "MIT", None), ("r", "Own", hashlib.md5(b"The whole text").hexdigest()), ("s", "Unknown", None)],
+        "source_url string, kind string, fingerprint string")
+    got = {r[0]: r[1] for r in provenance.license_consistency_codes(packages, identified).collect()}
+    assert got == {"none": "PACKAGE_NO_LICENSE", "empty": "PACKAGE_NO_LICENSE", "family": None, "elsewhere": "PACKAGE_LICENSE_MISMATCH",
+                   "pasted": None, "short": "PACKAGE_LICENSE_MISMATCH", "long": "PACKAGE_LICENSE_NOT_SPDX_ID"}
