@@ -215,6 +215,8 @@ def parse_requirement(line: Column) -> dict[str, Column]:
     return {
         "valid": name != "",
         "dep_name": name,
+        "requirement": py_strip(F.when(limits.startswith("(") & limits.endswith(")"),
+                                       F.substring(limits, F.lit(2), F.length(limits) - 2)).otherwise(limits)),
         "specifiers": F.when(limits.startswith("@"), "").otherwise(
             F.array_join(F.regexp_extract_all(limits, F.lit(VERSION_LIMIT), F.lit(0)), ",")),
         "extras": F.array_join(F.filter(F.transform(listed, py_strip), lambda extra: extra != ""), ","),
@@ -227,20 +229,35 @@ def dependency_edges(docs: DataFrame) -> DataFrame:
     """ecosystem, package, position, dep_name, specifiers, extras,
     environment_marker, extra_marker: PyPI requirement lines and npm
     dependency maps of each package's current version."""
+    return _registry_edges(docs).drop("requirement")
+
+
+def declared_requirements(docs: DataFrame) -> DataFrame:
+    """ecosystem, package, position, dep_name, requirement: what each package
+    of the three ecosystems asks of its dependencies, '' for any version."""
+    columns = ["ecosystem", "package", "position", "dep_name"]
+    conda = conda_dependencies(docs).withColumn("ecosystem", F.lit("conda")).withColumnRenamed("specifier", "requirement")
+    return (_registry_edges(docs).select(*columns, "requirement").union(conda.select(*columns, "requirement"))
+            .withColumn("requirement", py_strip(F.coalesce("requirement", F.lit("")))))
+
+
+def _registry_edges(docs: DataFrame) -> DataFrame:
+    """``dependency_edges`` with the whole requirement."""
     pypi = _ok(docs, "pypi").select(
         "ecosystem", F.col("name").alias("package"),
         F.posexplode(F.col("doc")["info"]["requires_dist"]).alias("position", "_line"))
     parts = parse_requirement(F.col("_line"))
     pypi = pypi.where(F.col("_line").isNotNull() & parts["valid"]).select(
         "ecosystem", "package", F.col("position").cast("int"),
-        *[parts[k].alias(k) for k in ["dep_name", "specifiers", "extras",
-                                       "environment_marker", "extra_marker"]])
+        *[parts[k].alias(k) for k in ["dep_name", "requirement", "specifiers", "extras",
+                                      "environment_marker", "extra_marker"]])
     npm = _ok(docs, "npm").select(
         "ecosystem", F.col("name").alias("package"),
         F.posexplode(F.map_entries(npm_dependencies(F.col("doc")))).alias("position", "_e"))
     npm = npm.select(
         "ecosystem", "package", F.col("position").cast("int"),
         F.col("_e")["key"].alias("dep_name"),
+        F.col("_e")["value"].alias("requirement"),
         F.coalesce(F.col("_e")["value"], F.lit("")).alias("specifiers"),
         F.lit("").alias("extras"),
         F.lit(None).cast("string").alias("environment_marker"),

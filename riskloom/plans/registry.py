@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import packages as P
+from ..operators.resolution import resolve_dependencies
 from ..sources import registry as R
 from .common import documents, inputs, stored_documents
 
@@ -81,6 +82,12 @@ def release_cadence(spark: SparkSession, root: str) -> DataFrame:
     return P.release_cadence(P.release_history(documents(spark, root)))
 
 
+def resolved_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version that each declared dependency allows, beside the newest of all."""
+    docs = stored_documents(spark, root)
+    return resolve_dependencies(P.declared_requirements(docs), docs.where("status = 'ok'"), P.release_history(docs))
+
+
 def dependency_fanin(spark: SparkSession, root: str) -> DataFrame:
     """ecosystem, dep_key, n_dependents, n_edges, resolved: how many packages
     declare each dependency name."""
