@@ -11,8 +11,9 @@ The best window starts at a shared shingle or ends with the document: from any
 other window one can move on by a word without losing similarity.
 
 Defined cases: words are runs of letters and digits in lower case. Null and
-empty texts match nothing, nor do items of fewer than five words, which occur
-by chance. A document shorter than an item is compared as a whole. Repeated
+empty texts match nothing. Items of fewer than five words match where a document holds
+them word for word; as such runs occur by chance, they are reported, but no
+document is dropped for them. A document shorter than an item is compared as a whole. Repeated
 rows of either table count once. Columns besides the named ones are ignored.
 """
 
@@ -36,6 +37,10 @@ BLOCK_EDGES = [round(64 * k / BLOCKS) for k in range(BLOCKS + 1)]
 LANES = (1 << 32) + 1
 
 
+def words_of(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+
+
 def with_shingles(rows: DataFrame, key: str) -> DataFrame:
     """key, shingles: the hashes of every five words in a row; rows with fewer words are left out."""
     def hashes(words: Column) -> Column:
@@ -44,7 +49,7 @@ def with_shingles(rows: DataFrame, key: str) -> DataFrame:
             lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS)))))
 
     # As the element of an array, the list of words is made once for all its shingles.
-    words = F.array(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+    words = F.array(words_of("text"))
     return rows.select(key, F.explode(F.transform(words, hashes)).alias("shingles")).where("shingles is not null")
 
 
@@ -77,6 +82,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
 
     ``benchmark`` has item_id and text. ``first_word`` counts from 0.
     """
+    found = similar_items(docs, benchmark, similarity)
+    short = (benchmark.select("item_id", words_of("text").alias("words")).distinct()
+             .where(F.size("words").between(1, SHINGLE_WORDS - 1)))
+    return found if short.isEmpty() else found.union(short_items(docs, short))
+
+
+def short_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``find_leaks`` for items of fewer than five words: their first place in each document that holds them.
+
+    ``items`` has item_id and words.
+    """
+    def run(words: Column, start: Column | int, length: int) -> Column:
+        return F.xxhash64(*(F.get(words, start + k) for k in range(length)))
+
+    # Hashes leave out nulls, so the hash of four places is that of all words of a shorter item.
+    index = items.select("item_id", run(F.col("words"), F.lit(0), SHINGLE_WORDS - 1).alias("run"))
+    # As the element of an array, the list of words is made once for all its places.
+    places = F.flatten(F.transform(F.array(words_of("text")), lambda words: F.transform(
+        words, lambda _, at: F.array(*(run(words, at, length) for length in range(1, SHINGLE_WORDS))))))
+    runs = (docs.select("doc_id", F.posexplode(places).alias("at", "runs"))
+            .select("doc_id", "at", F.explode("runs").alias("run")))
+    return (runs.join(broadcast_if_small(index), "run").groupBy("doc_id", "item_id")
+            .agg(F.lit(1.0).alias("similarity"), F.min("at").alias("first_word")))
+
+
+def similar_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``find_leaks`` for items of five words and more."""
     items = materialize(with_shingles(benchmark.select("item_id", "text").distinct(), "item_id")
                         .withColumn("item_size", F.size("shingles")), "benchmark-items")
     # Two multisets of a window's and an item's size need this much in common.
@@ -107,12 +139,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     windows = materialize(windows.withColumn("bits", fingerprint(F.col("window"))), "window-fingerprints")
 
     marked = items.withColumn("item_bits", fingerprint(F.col("shingles")))
-    entries = marked.select("item_id", "item_size", "item_bits", "shingles",
+    entries = marked.select("item_id", "item_size", "item_bits",
                             F.explode(blocks_of(F.col("item_bits"), near=True)).alias("entry"))
     near = (windows.select("*", F.explode(blocks_of(F.col("bits"), near=False)).alias("entry"))
             .join(broadcast_if_small(entries), ["item_size", "entry"])
             .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
-            .dropDuplicates(["doc_id", "start", "item_id"]))
+            .dropDuplicates(["doc_id", "start", "item_id"])
+            .join(items.select("item_id", "shingles"), "item_id"))
     count = lambda values, value: F.size(F.filter(values, lambda other: other == value))
     common = F.aggregate(F.array_intersect("window", "shingles"), F.lit(0), lambda total, shingle: total + F.least(
         count(F.col("window"), shingle), count(F.col("shingles"), shingle)))
@@ -124,6 +157,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    leaks = find_leaks(docs, benchmark).select("doc_id").distinct()
+    """The rows of ``docs`` that hold no benchmark item of five words or more, with all their columns.
+
+    Rows without a doc_id stay.
+    """
+    leaks = similar_items(docs, benchmark).select("doc_id").distinct()
     return docs.join(broadcast_if_small(leaks), "doc_id", "left_anti").select(*docs.columns)

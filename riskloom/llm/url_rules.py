@@ -5,6 +5,9 @@ tokens that every match contains. Of these tokens the one found in the fewest
 URLs indexes the rule; a URL fetches the rules indexed by its own tokens, and
 only those run their expressions.
 
+Rules come as a table, so there may be any number of them. A rule without
+tokens is tried on every URL.
+
 Defined cases: a URL that is null or has no ``://`` has an empty host and path
 and is allowed. Equal URLs are judged once. Columns besides ``page_id`` and
 ``url`` are ignored.
@@ -13,9 +16,10 @@ and is allowed. Equal URLs are judged once. Columns besides ``page_id`` and
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.sizing import broadcast_if_small
@@ -75,27 +79,32 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = DEFAULT_RULES) -> DataFrame:
+def rule_table(spark: SparkSession, rules: Iterable[UrlRule]) -> DataFrame:
+    """Rules as the table that ``judge_urls`` takes: the fields of ``UrlRule`` as columns."""
+    return spark.createDataFrame([astuple(rule) for rule in rules],
+                                 "rule string, verdict string, pattern string, tokens array<string>, listed boolean, rank int")
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """page_id, host, path, rule, verdict: one row per row of ``pages``.
 
     ``rule`` is the longest fitting site rule, else null; the verdict is that
     rule's, else ``block`` where a phrase rule blocks, else ``allow``.
+    ``rules`` is a table like that of ``rule_table``; without it ``DEFAULT_RULES`` hold.
     """
-    spark = pages.sparkSession
+    rules = rule_table(pages.sparkSession, DEFAULT_RULES) if rules is None else rules
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     urls = parts.select("host", "path").distinct()
-    tokens = urls.select("host", "path", F.explode(F.array_distinct(
-        F.split(F.concat("host", "path"), TOKEN_BREAK))).alias("token")).where("token != ''")
+    # The empty token stands for rules without any.
+    tokens = urls.select("host", "path", F.explode(F.array_union(
+        F.split(F.concat("host", "path"), TOKEN_BREAK), F.array(F.lit("")))).alias("token"))
 
-    listed = spark.createDataFrame(
-        [(i, r.rule, r.verdict, r.pattern, r.listed, r.rank, list(r.tokens)) for i, r in enumerate(rules)],
-        "rule_no int, rule string, verdict string, pattern string, listed boolean, rank int, tokens array<string>")
-    literals = listed.select("rule_no", F.explode("tokens").alias("token"))
+    literals = rules.select("pattern", F.explode_outer("tokens").alias("token")).fillna("", "token").distinct()
     seen = (tokens.join(broadcast_if_small(literals.select("token").distinct()), "token")
             .groupBy("token").agg(F.count(F.lit(1)).alias("n_urls")))
-    rarest = (literals.join(seen, "token", "left").groupBy("rule_no")
-              .agg(F.min(F.struct(F.coalesce("n_urls", F.lit(0)).alias("n_urls"), "token")).alias("least")))
-    index = listed.drop("tokens").join(rarest, "rule_no").withColumn("token", F.col("least.token")).drop("least")
+    rarest = (literals.join(seen, "token", "left").groupBy("pattern")
+              .agg(F.min_by("token", F.struct(F.coalesce("n_urls", F.lit(0)), "token")).alias("token")))
+    index = rules.drop("tokens").join(rarest, "pattern")
 
     fits = (tokens.join(broadcast_if_small(index), "token")
             .where(F.expr("rlike(concat(host, path), pattern)"))

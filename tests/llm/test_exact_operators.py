@@ -119,8 +119,10 @@ def test_repeated_passages_equal_all_strings(spark):
 
 
 def best_similarity(doc, item):
-    """Over all windows of the item's size, in shingles of five words."""
-    grams = lambda text: [tuple(w) for w in zip(*(re.findall(r"[^\W_]+", (text or "").lower())[k:] for k in range(5)))]
+    """Over all windows of the item's size, in shingles of five words; a shorter item is one shingle."""
+    words = lambda text: re.findall(r"[^\W_]+", (text or "").lower())
+    length = min(5, max(1, len(words(item))))
+    grams = lambda text: [tuple(w) for w in zip(*(words(text)[k:] for k in range(length)))]
     doc, item = grams(doc), grams(item)
     best = 0.0
     for start in range(max(1, len(doc) - len(item) + 1)):
@@ -152,6 +154,17 @@ def test_benchmark_leaks_equal_all_windows(spark):
     assert got == want and len(want) > 10
 
 
+def test_short_benchmark_items_match_word_for_word(spark):
+    items = ["Yes", "new york city", "the same four words", "same four", "one two three four five", "!", None, "new york city"]
+    texts = ["Say yes, yes", "In New York: city life", "new york", "not the same four words", "yesterday", "same", None, "",
+             "one two three four five"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(map(tuple, benchmark_leaks.find_leaks(docs, benchmark).collect())) == [
+        (0, 0, 1.0, 1), (1, 1, 1.0, 1), (1, 7, 1.0, 1), (3, 2, 1.0, 1), (3, 3, 1.0, 2), (8, 4, 1.0, 0)]
+    assert sorted(r.doc_id for r in benchmark_leaks.drop_leaks(docs, benchmark).collect()) == list(range(8))
+
+
 def test_mix_comes_near_targets(spark):
     rng = random.Random(9)
     rows = [(i, " ".join("w" * rng.randint(0, 60)), ["a", "b", "c", None, ""][min(4, rng.randrange(9))], 1) for i in range(3000)]
@@ -192,6 +205,41 @@ def test_url_rules(spark):
     assert [tuple(r)[1:] for r in rows] == [*cases.values(), cases[None]]
 
 
+def test_thousands_of_url_rules_equal_trying_each(spark):
+    rng = random.Random(3)
+    names = [a + b for a in "abcdef" for b in "xyz"]
+
+    def path(n):
+        return "/" + "".join(f"{rng.choice(names)}/" for _ in range(n))
+
+    rules = {url_rules.site_rule(rng.choice(["allow", "block"]), rng.choice(["", f"{rng.choice(names)}."]) + rng.choice(names), path(rng.randrange(3)))
+             for _ in range(3000)}
+    rules = list({rule.rule: rule for rule in sorted(rules, key=str)}.values())
+    anywhere = url_rules.UrlRule("digits", "block", "[0-9]{3}", (), False, 0)
+    urls = [f"http://{rng.choice(names)}.{rng.choice(names)}{path(rng.randrange(4))}{rng.choice(['', '123', 'a'])}" for _ in range(400)]
+    urls.append("http://nowhere/1234")
+
+    def judge(url):
+        place = url.removeprefix("http://")
+        fitting = [r for r in [*rules, anywhere] if re.search(r.pattern, place)]
+        best = max(fitting, key=lambda r: (r.rank, r.rule), default=None)
+        return (best.rule if best and best.listed else None, best.verdict if best else "allow")
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, url_rules.rule_table(spark, [*rules, anywhere])).collect()}
+    assert len(rules) > 1500
+    assert got == {i: judge(url) for i, url in enumerate(urls)}
+
+
+def test_empty_inputs_of_rules_and_leaks(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/")], "page_id long, url string")
+    assert url_rules.judge_urls(pages.limit(0)).count() == 0
+    assert [tuple(r) for r in url_rules.judge_urls(pages, url_rules.rule_table(spark, [])).collect()] == [(1, "a.com", "/", None, "allow")]
+    docs = spark.createDataFrame([(1, "one two three four five six")], "doc_id long, text string")
+    items = docs.withColumnRenamed("doc_id", "item_id")
+    assert benchmark_leaks.find_leaks(docs.limit(0), items).count() == benchmark_leaks.find_leaks(docs, items.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("operator", [
     exact_copies.group_copies, near_copies.group_near_copies, repeated_passages.remove_repeats, mixing.mix_sources,
     exact_copies.drop_copies, near_copies.drop_near_copies, mixing.add_copies])
