@@ -97,6 +97,65 @@ def facts_of_days(days: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> Da
     return activity.join(peak_monthly_authors(days, policy, days), "source_url", "left")
 
 
+def commit_events(commits: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """source_url, at, human_at, authors, peak: everything that changes a repository's facts, and when.
+
+    A commit moves the first and latest commit (``human_at``, null for automation). An author counts
+    as recent (``authors`` 1) from a commit on, until ``recent_days`` have passed without another (-1).
+    The first commit of an author's day raises the rolling number of author days, here ``peak``.
+    """
+    days = materialize(author_days(commits, policy).where("human"), "human_author_days")
+    lifetime = F.expr(f"INTERVAL {policy.recent_days} DAYS")
+    by_author = Window.partitionBy("source_url", "email").orderBy("day")
+    spans = days.select("source_url", "first_ts", (F.col("last_ts") + lifetime).alias("expires"),
+                        (F.lag("last_ts").over(by_author) + lifetime).alias("expired"),
+                        F.lead("first_ts").over(by_author).alias("next_ts"))
+    changes = [spans.where("expired IS NULL OR expired <= first_ts").select("source_url", F.col("first_ts").alias("at"), F.lit(1).alias("authors")),
+               spans.where("next_ts IS NULL OR expires <= next_ts").select("source_url", F.col("expires").alias("at"), F.lit(-1).alias("authors"))]
+    month = (Window.partitionBy("source_url").orderBy(F.unix_date("day"))
+             .rangeBetween(-(policy.monthly_window_days - 1), -1))
+    before = (days.groupBy("source_url", "day").agg(F.count(F.lit(1)).alias("n"))
+              .select("source_url", "day", F.coalesce(F.sum("n").over(month), F.lit(0)).alias("before")))
+    place = F.row_number().over(Window.partitionBy("source_url", "day").orderBy("first_ts"))
+    changes.append(days.withColumn("place", place).join(before, ["source_url", "day"])
+                   .select("source_url", F.col("first_ts").alias("at"), (F.col("before") + F.col("place")).alias("peak")))
+    events = commits.select("source_url", F.col("authored_at").alias("at"),
+                            F.when(~is_bot(F.col("email"), policy), F.col("authored_at")).alias("human_at"))
+    for rows in changes:
+        events = events.unionByName(rows, allowMissingColumns=True)
+    return events
+
+
+def facts_at(events: DataFrame, moments: DataFrame) -> DataFrame:
+    """``repository_facts`` of each ``source_url`` and time ``at`` in ``moments``, from the commits until then.
+
+    Whole days before a moment come from daily totals, of which a repository has one per calendar
+    day; only the events of the moment's own day are sorted, so that a busy repository is spread over its days.
+    """
+    def measures(over=None) -> list[Column]:
+        found = {"first_commit": F.min("first_commit"), "latest_commit": F.max("latest_commit"),
+                 "recent_authors": F.sum("recent_authors"), "peak": F.max("peak"), "any_commit": F.max("any_commit")}
+        return [(c.over(over) if over else c).alias(name) for name, c in found.items()]
+
+    key = ["source_url", "day"]
+    marks = events.select("source_url", "at", F.to_date("at").alias("day"), F.col("human_at").alias("first_commit"),
+                          F.col("human_at").alias("latest_commit"), F.col("authors").alias("recent_authors"), "peak",
+                          (F.col("authors").isNull() & F.col("peak").isNull()).alias("any_commit"), F.lit(False).alias("asked"))
+    asked = moments.select("source_url", "at").distinct().withColumns({"day": F.to_date("at"), "asked": F.lit(True)})
+    marks = marks.join(asked.select("source_url").distinct(), "source_url", "left_semi")
+    totals = marks.unionByName(asked, allowMissingColumns=True).groupBy(*key).agg(*measures())
+    earlier = totals.select(*key, F.struct(*measures(
+        Window.partitionBy("source_url").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))).alias("earlier"))
+    same_day = marks.join(asked.select(*key).distinct(), key, "left_semi").unionByName(asked, allowMissingColumns=True)
+    until = Window.partitionBy(*key).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = same_day.select(*key, "at", "asked", F.struct(*measures(until)).alias("today")).where("asked").join(earlier, key)
+    authors = F.coalesce("earlier.recent_authors", F.lit(0)) + F.coalesce("today.recent_authors", F.lit(0))
+    return found.where("earlier.any_commit OR today.any_commit").select(
+        "source_url", "at", F.least("earlier.first_commit", "today.first_commit").alias("first_commit"),
+        F.greatest("earlier.latest_commit", "today.latest_commit").alias("latest_commit"),
+        authors.alias("recent_authors"), F.greatest("earlier.peak", "today.peak").cast("long").alias("peak"))
+
+
 def author_summaries(commits: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """source_url, day, n_commits, authors: a mergeable sketch of the human authors of each repository and UTC day.
 

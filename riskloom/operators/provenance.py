@@ -30,19 +30,20 @@ def destination_keys(destinations: DataFrame) -> DataFrame:
 
 
 def provenance_codes(packages: DataFrame, destinations: DataFrame, facts: DataFrame,
-                     policy: Policy = DEFAULT_POLICY, key: str = "_pkg") -> DataFrame:
+                     policy: Policy = DEFAULT_POLICY, key: str = "_pkg", moment: tuple[str, ...] = ()) -> DataFrame:
     """key, provenance_codes for packages (key, ecosystem, name, source_url,
-    release_date) whose repository is usable."""
+    release_date) whose repository is usable; ``moment`` names further columns
+    that packages and facts have in common."""
     keys = destination_keys(destinations)
     any_dest = (keys.select("source_url", F.col("d_ecosystem").alias("ecosystem")).distinct()
                 .withColumn("_any", F.lit(True)))
     match = keys.select("source_url", F.col("d_ecosystem").alias("ecosystem"),
                         F.col("d_key").alias("_key"), F.lit(True).alias("_match"))
-    p = packages.select(key, "ecosystem", "name", "source_url", "release_date",
+    p = packages.select(key, "ecosystem", "name", "source_url", *moment, "release_date",
                         name_key(F.col("ecosystem"), F.col("name")).alias("_key"))
     p = p.join(any_dest, ["source_url", "ecosystem"], "left")
     p = p.join(match, ["source_url", "ecosystem", "_key"], "left")
-    p = p.join(facts.select("source_url", "latest_commit"), "source_url", "left")
+    p = p.join(facts.select("source_url", *moment, "latest_commit"), ["source_url", *moment], "left")
     skew = F.lit(policy.release_skew_days * MICROS_PER_DAY)
     rel, last = F.col("release_date"), F.col("latest_commit")
     codes = F.array_compact(F.array(

@@ -58,6 +58,12 @@ def clone_label(exit_status: Column, stderr: Column, unsafe: Column) -> Column:
             .otherwise("other_error"))
 
 
+def triage_label(link: Column) -> Column:
+    """The label of a link (see ``link_label``), or of its clone attempt where the link is usable."""
+    return F.when(link != "usable", link).otherwise(
+        clone_label(F.col("exit_status"), F.col("stderr"), F.col("unsafe_protocol")))
+
+
 def triage_sources(links: DataFrame, clone_log: DataFrame) -> DataFrame:
     """source_url, triage for each distinct link in ``links``.
 
@@ -67,6 +73,4 @@ def triage_sources(links: DataFrame, clone_log: DataFrame) -> DataFrame:
     urls = links.select("source_url").distinct()
     labelled = urls.withColumn("_label", link_label(F.col("source_url")))
     joined = labelled.join(latest_clone(clone_log), "source_url", "left")
-    label = F.when(F.col("_label") != "usable", F.col("_label")).otherwise(
-        clone_label(F.col("exit_status"), F.col("stderr"), F.col("unsafe_protocol")))
-    return joined.select("source_url", label.alias("triage"))
+    return joined.select("source_url", triage_label(F.col("_label")).alias("triage"))

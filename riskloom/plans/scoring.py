@@ -114,11 +114,13 @@ def repository_contents(usable: DataFrame, inp: Inputs, policy: Policy = DEFAULT
 
 
 def noted_repositories(triage: DataFrame, facts: DataFrame, identified: DataFrame, destinations: DataFrame, as_of,
-                       policy: Policy = DEFAULT_POLICY) -> RepositoryTables:
+                       policy: Policy = DEFAULT_POLICY, moment: tuple[str, ...] = ()) -> RepositoryTables:
     """The tables of repositories with their notes as of one time; facts and contents may cover more
-    repositories than ``triage`` finds usable."""
-    legal = L.legal_codes(identified, triage.where(F.col("triage") == "ok").select("source_url"))
-    j = (triage.join(facts.withColumn("_has_commits", F.lit(True)), "source_url", "left")
+    repositories than ``triage`` finds usable. Where each repository is judged at several times,
+    ``moment`` names the column of ``triage`` and ``facts`` that tells them apart."""
+    usable = triage.where(F.col("triage") == "ok").select("source_url")
+    legal = L.legal_codes(identified, usable.distinct() if moment else usable)
+    j = (triage.join(facts.withColumn("_has_commits", F.lit(True)), ["source_url", *moment], "left")
          .join(legal, "source_url", "left"))
     ok = F.col("triage") == "ok"
     has_commits = F.col("_has_commits").isNotNull()
@@ -130,7 +132,7 @@ def noted_repositories(triage: DataFrame, facts: DataFrame, identified: DataFram
                       rules.health_codes(F.col("latest_commit"), F.col("peak"),
                                          F.col("recent_authors"), policy),
                       F.coalesce(F.col("legal_codes"), _empty()))))
-    notes = materialize(j.select("source_url", "triage", has_commits.alias("has_commits"),
+    notes = materialize(j.select("source_url", *moment, "triage", has_commits.alias("has_commits"),
                                  "first_commit", "latest_commit", "recent_authors", "peak",
                                  repo_codes.alias("repo_codes")), "repository_notes")
     return RepositoryTables(triage, facts, identified, legal, destinations, notes)
@@ -149,27 +151,29 @@ def package_key() -> Column:
 
 
 def package_notes_table(packages: DataFrame, repos: RepositoryTables, security: DataFrame,
-                        policy: Policy = DEFAULT_POLICY, key: Column | None = None) -> DataFrame:
+                        policy: Policy = DEFAULT_POLICY, key: Column | None = None,
+                        moment: tuple[str, ...] = ()) -> DataFrame:
     """Per package row: its columns plus triage and note_codes.
 
     ``packages`` carries ecosystem, name, status, source_url, release_date,
     license_text, license_kind; ``key`` identifies a row (ecosystem and
     name by default; a request id when one package is scored under several
-    repository overrides).
+    repository overrides). ``moment`` names the column that tells the times
+    apart at which packages, repositories and security notes are judged.
     """
     key = package_key() if key is None else key
     pk = packages.withColumn("source_url", nonempty(F.col("source_url"))).withColumn("_pkg", key)
-    full = materialize(pk.join(repos.notes, "source_url", "left"), "package_sources")
+    full = materialize(pk.join(repos.notes, ["source_url", *moment], "left"), "package_sources")
     analysable = (F.col("triage") == "ok") & F.col("has_commits")
     # Package rules only for packages whose repository was analysed.
     eligible = full.where((F.col("status") == "ok") & analysable).select(
-        "_pkg", "ecosystem", "name", "source_url", "release_date", "license_text", "license_kind")
-    prov = PR.provenance_codes(eligible, repos.destinations, repos.facts, policy)
+        "_pkg", "ecosystem", "name", "source_url", *moment, "release_date", "license_text", "license_kind")
+    prov = PR.provenance_codes(eligible, repos.destinations, repos.facts, policy, moment=moment)
     cons = PR.license_consistency_codes(eligible, repos.identified, policy)
-    sec = security.select("ecosystem", F.col("package").alias("name"),
+    sec = security.select("ecosystem", F.col("package").alias("name"), *moment,
                           F.split(nonempty(F.col("notes")), ",").alias("_sec"))
     j = (full.join(prov, "_pkg", "left").join(cons, "_pkg", "left")
-         .join(sec, ["ecosystem", "name"], "left"))
+         .join(sec, ["ecosystem", "name", *moment], "left"))
     security_codes = F.coalesce(F.col("_sec"), _empty())
     no_source = F.array(F.when(F.col("status") == "not_found", F.lit("NOT_OPEN_SOURCE"))
                         .otherwise(F.lit("NO_SOURCE_REPO_NOT_FOUND")))
