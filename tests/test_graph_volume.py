@@ -34,3 +34,12 @@ def test_findings_are_not_passed_round_by_round_to_packages_without_dependents(s
     near = {r.node: (r.carrier, r.dist) for r in got.collect()}
     assert near == {1: (3, 2), 2: (3, 1), 3: (5, 2), 4: (5, 1), **{i: (3, 3) for i, _ in USERS}}
     assert rows_in_rounds(written) < 20
+
+
+def test_packages_without_dependents_are_reached_in_the_last_step(spark, written):
+    edges = [("npm", str(a), "npm", str(b)) for a, b in CHAIN + USERS]
+    got = G.reachability(spark.createDataFrame(edges, "src_eco string, src string, dst_eco string, dst string"))
+    found = {(r.src, r.dst): r.dist for r in got.collect()}
+    assert {k: d for k, d in found.items() if k[0] == "399"} == {("399", str(i)): i for i in range(1, 6)}
+    assert len(found) == 5 * len(USERS) + 4 + 3 + 2 + 2 + 2
+    assert rows_in_rounds(written) < 20
