@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riskloom.operators import graph as G
+from riskloom.plans import graphs
 
 # A chain of five packages, two of them in a circle, and many that only depend on its last one.
 CHAIN = [(1, 2), (2, 3), (3, 4), (4, 5), (5, 4)]
@@ -43,3 +44,16 @@ def test_packages_without_dependents_are_reached_in_the_last_step(spark, written
     assert {k: d for k, d in found.items() if k[0] == "399"} == {("399", str(i)): i for i in range(1, 6)}
     assert len(found) == 5 * len(USERS) + 4 + 3 + 2 + 2 + 2
     assert rows_in_rounds(written) < 20
+
+
+@pytest.mark.parametrize("report, operator", [("dependency_security_exposure", "reachability")])
+def test_reports_walk_through_numbers(spark, data_dir, monkeypatch, report, operator):
+    walked = []
+
+    def walk(*tables, real=getattr(G, operator)):
+        walked.extend(tables)
+        return real(*tables)
+
+    monkeypatch.setattr(G, operator, walk)
+    assert getattr(graphs, report)(spark, f"{data_dir}/sf0.001").columns
+    assert walked and {kind for table in walked for _, kind in table.dtypes} == {"bigint"}
