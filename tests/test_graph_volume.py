@@ -46,6 +46,12 @@ def test_packages_without_dependents_are_reached_in_the_last_step(spark, written
     assert rows_in_rounds(written) < 20
 
 
+def test_cycle_rounds_broadcast_nothing(spark, written):
+    edges = spark.createDataFrame(CHAIN + USERS, "node long, next long")
+    assert {tuple(r) for r in G.cycle_groups(edges).collect()} == {(4, 4), (5, 4)}
+    assert written and not [label for label, df in written if "Broadcast" in df._jdf.queryExecution().executedPlan().toString()]
+
+
 @pytest.mark.parametrize("report, operator", [("dependency_security_exposure", "reachability")])
 def test_reports_walk_through_numbers(spark, data_dir, monkeypatch, report, operator):
     walked = []
