@@ -52,7 +52,7 @@ def test_cycle_rounds_broadcast_nothing(spark, written):
     assert written and not [label for label, df in written if "Broadcast" in df._jdf.queryExecution().executedPlan().toString()]
 
 
-@pytest.mark.parametrize("report, operator", [("dependency_security_exposure", "reachability")])
+@pytest.mark.parametrize("report, operator", [("dependency_security_exposure", "reachability"), ("critical_repositories", "spread")])
 def test_reports_walk_through_numbers(spark, data_dir, monkeypatch, report, operator):
     walked = []
 
