@@ -46,6 +46,8 @@ PERCENT = 85
 BAND_WIDTH = 1.6
 # Signature groups with more sets than this are crowded.
 CROWD = 12
+# About so many signatures are packed at once.
+PACKED = 1 << 20
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -130,44 +132,80 @@ def part_signatures(elements: np.ndarray, band: int, upper: int, percent: int) -
             return np.concatenate(found), certain if deal == 0 else 1
 
 
-def sign_sets(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id, least_shared, signatures.
+def name_set(elements: np.ndarray) -> int:
+    """A hash of a whole set; 0 for the empty one."""
+    return int(scramble(scramble(elements, 1).sum(keepdims=True), len(elements))[0].view(np.int64)) if len(elements) else 0
 
-    Linked sets have at least ``least_shared`` signatures in common. Of equal
-    sets in a task only the first is signed.
+
+def name_sets(docs: DataFrame, words_each: int) -> DataFrame:
+    """doc_id, n_shingles, set_id: the set of each document."""
+
+    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for part in text_groups(texts):
+                sets = shingle_sets(texts[part], words_each)
+                yield pd.DataFrame({"doc_id": batch["doc_id"].values[part], "n_shingles": [len(s) for s in sets],
+                                    "set_id": [name_set(s) for s in sets]})
+
+    return docs.select("doc_id", "text").mapInPandas(name, "doc_id long, n_shingles long, set_id long")
+
+
+def sign_sets(docs: DataFrame, words_each: int, percent: int, buckets: int) -> DataFrame:
+    """bucket, signatures, set_ids, least_shared: signatures of all sets that may be linked with others.
+
+    Linked sets have at least ``least_shared`` signatures in common, which is
+    counted up to 127 only. Of equal sets in a task only the first is signed.
+    Signatures take more room than the texts. So they are not stored, and those of one
+    bucket travel in few rows of arrays, by half their bits: the bucket stands for the rest.
     """
 
+    def pack(held: list[tuple[int, int, np.ndarray]]) -> pd.DataFrame:
+        set_ids, least, found = zip(*held, strict=True)
+        sizes = [len(signatures) for signatures in found]
+        signatures = np.concatenate(found)
+        bucket = (signatures >> np.uint64(32)).astype(np.int64) % buckets
+        order = np.argsort(bucket, kind="stable")
+        used, starts = np.unique(bucket[order], return_index=True)
+        columns = {"signatures": signatures.astype(np.uint32).view(np.int32), "set_ids": np.repeat(np.array(set_ids), sizes),
+                   "least_shared": np.repeat(np.minimum(least, 127).astype(np.int8), sizes)}
+        return pd.DataFrame({"bucket": used.astype(np.int32)} | {
+            name: np.split(values[order], starts[1:]) for name, values in columns.items()})
+
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         edges = size_bands(1 << 40, percent)
         seen: set[int] = set()
+        held, n_held = [], 0
         for batch in batches:
             texts = batch["text"].tolist()
             for part in text_groups(texts):
-                rows = []
-                sets = shingle_sets(texts[part], words_each)
-                for doc_id, elements in zip(batch["doc_id"].values[part], sets, strict=True):
-                    size = len(elements)
-                    set_id = int(scramble(scramble(elements, 1).sum(keepdims=True), size)[0].view(np.int64)) if size else 0
-                    signatures, least_shared = np.zeros(0, dtype=np.int64), 1
-                    if size >= edges[1] and set_id not in seen:
-                        seen.add(set_id)
-                        band = int(np.searchsorted(edges, size, side="right")) - 1
-                        bands = [band] + [band + 1] * bool(100 * size >= percent * edges[band + 1])
-                        found, certain = zip(*(part_signatures(elements, b, int(edges[b + 1]), percent) for b in bands), strict=True)
-                        signatures, least_shared = np.concatenate(found).view(np.int64), min(certain)
-                    rows.append((doc_id, size, set_id, least_shared, signatures))
-                yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "least_shared", "signatures"])
-
-    return docs.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, n_shingles long, set_id long, least_shared int, signatures array<long>")
-
-
-def shared_signatures(signed: DataFrame) -> DataFrame:
-    """signature, set_id: the sets of every signature that several sets have."""
+                for elements in shingle_sets(texts[part], words_each):
+                    size, set_id = len(elements), name_set(elements)
+                    if size < edges[1] or set_id in seen:
+                        continue
+                    seen.add(set_id)
+                    band = int(np.searchsorted(edges, size, side="right")) - 1
+                    bands = [band] + [band + 1] * bool(100 * size >= percent * edges[band + 1])
+                    found, certain = zip(*(part_signatures(elements, b, int(edges[b + 1]), percent) for b in bands), strict=True)
+                    held.append((set_id, min(certain), np.concatenate(found)))
+                    n_held += len(held[-1][2])
+                    if n_held >= PACKED:
+                        yield pack(held)
+                        held, n_held = [], 0
+        if held:
+            yield pack(held)
+
+    return docs.select("text").mapInPandas(
+        sign, "bucket int, signatures array<int>, set_ids array<long>, least_shared array<tinyint>")
+
+
+def shared_signatures(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """signature, set_id, least_shared: the sets of every signature that several sets have."""
 
     def keep_shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Rows come sorted; the last one of a batch waits for its successor.
-        last = np.zeros((0, 2), dtype=np.int64)
+        columns = ["signature", "set_id", "least_shared"]
+        last = np.zeros((0, 3), dtype=np.int64)
         held = False  # whether the waiting row shares its signature with the one before it
         for batch in batches:
             rows = np.concatenate([last, batch.to_numpy()])
@@ -176,13 +214,17 @@ def shared_signatures(signed: DataFrame) -> DataFrame:
             shared = np.append(held, same) if len(last) else np.append(False, same)
             shared[:-1] |= same
             last, held = rows[-1:], bool(shared[-1])
-            yield pd.DataFrame(rows[:-1][shared[:-1]], columns=["signature", "set_id"])
+            yield pd.DataFrame(rows[:-1][shared[:-1]], columns=columns)
         if held:
-            yield pd.DataFrame(last, columns=["signature", "set_id"])
+            yield pd.DataFrame(last, columns=columns)
 
-    rows = signed.select(F.explode("signatures").alias("signature"), "set_id")
-    return (rows.repartition("signature").sortWithinPartitions("signature", "set_id")
-            .mapInPandas(keep_shared, "signature long, set_id long"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = sign_sets(docs, words_each, percent, buckets).repartitionById(buckets, "bucket")
+    rows = packed.select("bucket", F.explode(F.arrays_zip("signatures", "set_ids", "least_shared")).alias("one")).select(
+        (F.shiftleft(F.col("bucket").cast("long"), 32) + F.col("one.signatures")).alias("signature"),
+        F.col("one.set_ids").alias("set_id"), F.col("one.least_shared").cast("long").alias("least_shared"))
+    return (rows.sortWithinPartitions("signature", "set_id")
+            .mapInPandas(keep_shared, "signature long, set_id long, least_shared long"))
 
 
 def elements_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame, words_each: int) -> DataFrame:
@@ -272,9 +314,8 @@ def link_sets(docs: DataFrame, sets: DataFrame, members: DataFrame, words_each:
     """a, b: links between sets that connect all that are similar; ``members`` are the shared signatures."""
     # A set that shares too few signatures with all others together is linked with none.
     signed = materialize(
-        members.groupBy("set_id").agg(F.collect_list("signature").alias("signatures"))
-        .join(sets.select("set_id", "least_shared"), "set_id").where(F.size("signatures") >= F.col("least_shared")),
-        "likely-sets")
+        members.groupBy("set_id").agg(F.collect_list("signature").alias("signatures"), F.max("least_shared").alias("least_shared"))
+        .where(F.size("signatures") >= F.col("least_shared")), "likely-sets")
     weighted = signed.select("set_id", F.size("signatures").alias("weight"), F.explode("signatures").alias("signature"))
     hubs = weighted.groupBy("signature").agg(
         F.max(F.struct("weight", "set_id")).alias("hub"), F.count(F.lit(1)).alias("n_members"))
@@ -308,11 +349,10 @@ def group_near_copies(docs: DataFrame, words_each: int = SHINGLE_WORDS, percent:
     """
     if not 100 / BAND_WIDTH <= percent < 100:
         raise ValueError(f"percent must be at least {100 / BAND_WIDTH} and less than 100, not {percent}")
-    signed = materialize(sign_sets(docs, words_each, percent), "signed-sets")
-    filled = signed.where("n_shingles > 0")
-    sets = materialize(filled.groupBy("set_id", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"), F.max("least_shared").alias("least_shared")), "distinct-sets")
-    members = materialize(shared_signatures(signed), "shared-signatures")
+    every = materialize(name_sets(docs, words_each), "named-sets")
+    filled = every.where("n_shingles > 0")
+    sets = materialize(filled.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
+    members = materialize(shared_signatures(docs, words_each, percent), "shared-signatures")
     parts = connected_components(link_sets(docs, sets, members, words_each, percent))
     named = sets.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
@@ -320,7 +360,7 @@ def group_near_copies(docs: DataFrame, words_each: int = SHINGLE_WORDS, percent:
     by_set = named.join(least, "component").select("set_id", "component_id")
     return (filled.select("doc_id", "n_shingles", "set_id").join(by_set, "set_id")
             .select("doc_id", "n_shingles", "component_id")
-            .unionByName(signed.where("n_shingles = 0")
+            .unionByName(every.where("n_shingles = 0")
                          .select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
 
 

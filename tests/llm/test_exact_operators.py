@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +94,24 @@ def test_near_copies_equal_all_pairs(spark, words_each, percent):
     assert got == {i: (len(s), part[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_store_less_than_the_texts(spark, monkeypatch):
+    written = []
+
+    def write(df, label, real=near_copies.materialize):
+        written.append(real(df, label))
+        return written[-1]
+
+    monkeypatch.setattr(near_copies, "materialize", write)
+    monkeypatch.setattr(near_copies, "PACKED", 5000)
+    rng = random.Random(11)
+    texts = [prose(rng, 300) for _ in range(400)]
+    texts += [text + " more" for text in texts[:3]]
+    got = {r.doc_id: r.component_id for r in near_copies.group_near_copies(table(spark, texts), 5, 80).collect()}
+    assert got == {i: i % 400 for i in range(403)}
+    stored = sum(os.path.getsize(urlparse(file).path) for df in written for file in df.inputFiles())
+    assert 0 < stored < sum(map(len, texts)) / 2
+
+
 def test_training_mix_drops_copies_with_added_words(spark):
     words = prose(random.Random(7), 600).split()
     docs = table(spark, [" ".join(words[:500]), " ".join(words), " ".join(words[100:300])])
